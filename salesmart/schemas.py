@@ -92,8 +92,30 @@ EMAIL_COLUMNS = ("customer_email", "seller_email", "store_email", "supplier_emai
 MONEY = T.DecimalType(18, 2)
 
 
+_TYPES = {
+    "STRING": T.StringType(),
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "SMALLINT": T.ShortType(),
+    "TINYINT": T.ByteType(),
+    "FLOAT": T.FloatType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "BOOLEAN": T.BooleanType(),
+    "DECIMAL(12,2)": T.DecimalType(12, 2),
+    "DECIMAL(4,2)": T.DecimalType(4, 2),
+    "DECIMAL(18,2)": T.DecimalType(18, 2),
+    "DECIMAL(38,2)": T.DecimalType(38, 2),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """``"name TYPE [NOT NULL], ..."`` as a StructType (declared here without a session)."""
+    fields = []
+    for part in spec.split(", "):
+        words = part.split()
+        fields.append(T.StructField(words[0], _TYPES[words[1]], nullable=words[2:] != ["NOT", "NULL"]))
+    return T.StructType(fields)
 
 
 @dataclass(frozen=True)
