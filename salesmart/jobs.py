@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
-from salesmart.operators.lineage import checkpoint_dir
-from salesmart.plans import checks, marts, pipeline
+from salesmart.operators.lineage import shared_dir
+from salesmart.plans import analytics, checks, marts, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact
 from salesmart.sources import tables
@@ -21,9 +21,7 @@ from salesmart.sources.staging import read_staged
 
 def work_root(spark: SparkSession, label: str) -> str:
     """A new folder for one run's published tables, below the session's checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass an output root")
+    base = shared_dir(spark)
     return f"{base.rstrip('/')}/salesmart/{label}/{tables.new_version()}"
 
 
@@ -169,3 +167,44 @@ def section_partitioned_write(spark: SparkSession, tables_dir: str, root: str |
     tables.publish(spark, root, {"mart_customer_sales": mart}, partition_by={"mart_customer_sales": ["section"]})
     back = pipeline.read_mart(spark, root, "mart_customer_sales")
     return back.where(back.section == "country_distribution")
+
+
+# Sales analytics over the warehouse
+
+top_products_per_category = _mart(analytics.top_products_per_category)
+top_customers = _mart(analytics.top_customers)
+customer_revenue_deciles = _mart(analytics.customer_revenue_deciles)
+customer_cohort_retention = _mart(analytics.customer_cohort_retention)
+rolling_store_revenue_30d = _mart(analytics.rolling_store_revenue_30d)
+category_month_over_month = _mart(analytics.category_month_over_month)
+customer_rfm = _mart(analytics.customer_rfm)
+seller_revenue = _mart(analytics.seller_revenue)
+store_monthly_revenue = _mart(analytics.store_monthly_revenue)
+revenue_cube = _mart(analytics.revenue_cube)
+approx_revenue_quantiles = _mart(analytics.approx_revenue_quantiles)
+approx_top_products = _mart(analytics.approx_top_products)
+
+
+def calendar_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free calendar over the observed sale dates."""
+    return analytics.calendar_dates(warehouse(spark, tables_dir, {"dim_date"}))
+
+
+# Profiles of staged rows
+
+
+def _profile(fn):
+    def build(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(read_staged(spark, tables_dir, with_load_info=True))
+
+    build.__name__ = fn.__name__
+    build.__doc__ = fn.__doc__
+    return build
+
+
+resent_rows = _profile(profiling.resent_rows)
+email_case_conflicts = _profile(profiling.email_case_conflicts)
+customer_attribute_drift = _profile(profiling.customer_attribute_drift)
+duplicate_product_members = _profile(profiling.duplicate_product_members)
+approx_customers_per_country = _profile(profiling.approx_customers_per_country)
+customer_identity_components = _profile(profiling.customer_identity_components)

@@ -8,6 +8,8 @@ to executor memory and disk; a lost block is then recomputed from its lineage.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -18,6 +20,23 @@ def checkpoint_dir(df_or_spark) -> str | None:
     return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
 
 
+def shared_dir(df_or_spark) -> str:
+    """The session's checkpoint folder; a local session without one gets a fresh folder of its own.
+
+    On a cluster the folder must be shared by all executors, so it is never
+    invented there: a cluster session without ``spark.checkpoint.dir`` is an error.
+    """
+    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+    found = checkpoint_dir(spark)
+    if found:
+        return found
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame reading the stored result."""
     if df.sparkSession.sparkContext.getCheckpointDir():
