@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
 from salesmart.operators.lineage import shared_dir
-from salesmart.plans import analytics, checks, marts, pipeline, profiling
+from salesmart.plans import analytics, checks, ingest, marts, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact
 from salesmart.sources import tables
-from salesmart.sources.staging import read_staged
+from salesmart.sources.staging import read_staged, read_table
 
 
 def work_root(spark: SparkSession, label: str) -> str:
@@ -208,3 +208,12 @@ customer_attribute_drift = _profile(profiling.customer_attribute_drift)
 duplicate_product_members = _profile(profiling.duplicate_product_members)
 approx_customers_per_country = _profile(profiling.approx_customers_per_country)
 customer_identity_components = _profile(profiling.customer_identity_components)
+
+
+# Ingest of raw export records
+
+
+def csv_quarantine_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Good CSV records staged, bad ones quarantined with a reason; (file_name, record_no, status)."""
+    records = read_table(spark, tables_dir, "csv_records")
+    return ingest.quarantine_ingest(spark, records, root or work_root(spark, "record_ingest"))

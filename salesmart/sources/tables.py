@@ -97,3 +97,36 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
         raise FileNotFoundError(f"no committed version of {name} under {root}")
     path = table_path(root, name, version)
     return spark.read.option("basePath", path).parquet(path)
+
+
+def committed_batches(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Every committed version of an append-only table, oldest first (one row per batch reaches the driver)."""
+    commits = committed_versions(spark, root)
+    if commits is None:
+        return []
+    rows = commits.where(F.col("table_name") == name).select("version").distinct().orderBy("version").collect()
+    return [r.version for r in rows]
+
+
+def append_batch(
+    spark: SparkSession,
+    root: str,
+    tables: Mapping[str, DataFrame],
+    version: str | None = None,
+) -> str:
+    """Add one batch to append-only tables: each batch is its own folder, visible once committed.
+
+    A batch written but not committed (a crash before the commit) is never read,
+    and the retry writes a new folder, so no row is added twice.
+    """
+    return publish(spark, root, tables, version=version)
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """All committed batches of an append-only table as one DataFrame, or None before the first batch."""
+    versions = committed_batches(spark, root, name)
+    if not versions:
+        return None
+    paths = [table_path(root, name, v) for v in versions]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from conftest import duck
 from frames import diff
@@ -43,12 +45,7 @@ def test_sales_view_matches_reference(spark, built, sf01):
 
 
 def test_odd_tables_match_reference(spark, data_root):
-    odd = f"{data_root}/../odd" if not data_root.endswith("/") else f"{data_root}../odd"
-    import os
-
-    odd = os.path.normpath(odd)
-    if not os.path.exists(os.path.join(odd, "staged_sales.parquet")):
-        pytest.skip("no odd table set beside the scale folders")
+    odd = os.path.join(data_root, "odd")
     wh = jobs.warehouse(spark, odd)
     con = duck(odd)
     for name in TABLES:
