@@ -37,9 +37,13 @@ def table_path(root: str, name: str, version: str) -> str:
 
 
 def write_version(df: DataFrame, root: str, name: str, version: str,
-                  partition_by: Sequence[str] | None = None) -> str:
-    """Write one table of a build; it becomes visible only when the build is committed."""
-    writer = df.write.mode("errorifexists")
+                  partition_by: Sequence[str] | None = None, replace_uncommitted: bool = False) -> str:
+    """Write one table of a build; it becomes visible only when the build is committed.
+
+    ``replace_uncommitted`` lets a retried batch overwrite the folder a failed
+    attempt of the same version left behind (the caller checks it is uncommitted).
+    """
+    writer = df.write.mode("overwrite" if replace_uncommitted else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = table_path(root, name, version)
@@ -47,10 +51,12 @@ def write_version(df: DataFrame, root: str, name: str, version: str,
     return path
 
 
-def commit(spark: SparkSession, root: str, names: Sequence[str], version: str) -> None:
+def commit(spark: SparkSession, root: str, names: Sequence[str], version: str, replace: bool = False) -> None:
     """Make ``version`` the current one of ``names`` in a single small write."""
     record = spark.createDataFrame([(n, version) for n in names], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/commit={version}")
+    record.coalesce(1).write.mode("overwrite" if replace else "errorifexists").json(
+        f"{root.rstrip('/')}/_commits/commit={version}"
+    )
 
 
 def publish(
@@ -61,10 +67,11 @@ def publish(
     version: str | None = None,
 ) -> str:
     """Write every table, then commit them together; returns the version."""
+    retry = version is not None
     version = version or new_version()
     for name, df in tables.items():
-        write_version(df, root, name, version, (partition_by or {}).get(name))
-    commit(spark, root, list(tables), version)
+        write_version(df, root, name, version, (partition_by or {}).get(name), replace_uncommitted=retry)
+    commit(spark, root, list(tables), version, replace=retry)
     return version
 
 
