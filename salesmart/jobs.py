@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
 from salesmart.operators.lineage import shared_dir
-from salesmart.plans import analytics, checks, ingest, marts, pipeline, profiling
+from salesmart.plans import analytics, checks, incremental, ingest, marts, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact
 from salesmart.sources import tables
@@ -31,7 +31,11 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse(spark: SparkSession, tables_dir: str, only: set[str] | None = None) -> Warehouse:
     """The warehouse built in memory from the staged rows (not published)."""
-    rows = staged(spark, tables_dir)
+    return warehouse_of(staged(spark, tables_dir), only)
+
+
+def warehouse_of(rows: DataFrame, only: set[str] | None = None) -> Warehouse:
+    """The warehouse built in memory from ``rows`` of staging (not published)."""
     checks.check_sale_dates(rows)
     wh = build_dimensions(rows, only)
     if only is None or "fact_sales" in only:
@@ -217,3 +221,23 @@ def csv_quarantine_ingest(spark: SparkSession, tables_dir: str, root: str | None
     """Good CSV records staged, bad ones quarantined with a reason; (file_name, record_no, status)."""
     records = read_table(spark, tables_dir, "csv_records")
     return ingest.quarantine_ingest(spark, records, root or work_root(spark, "record_ingest"))
+
+
+# Merges into existing dimensions
+
+
+def country_dim_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored prior country dimension merged with the countries of all staged rows."""
+    prior = read_table(spark, tables_dir, "prior_countries")
+    return incremental.upsert_countries(spark, prior, staged(spark, tables_dir), root or work_root(spark, "countries"))
+
+
+def customer_dim_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored prior customer dimension merged with the customer emails of all staged rows."""
+    return incremental.upsert_customers(
+        spark,
+        read_table(spark, tables_dir, "prior_customers"),
+        read_table(spark, tables_dir, "prior_countries"),
+        staged(spark, tables_dir),
+        root or work_root(spark, "customers"),
+    )
