@@ -187,6 +187,8 @@ store_monthly_revenue = _mart(analytics.store_monthly_revenue)
 revenue_cube = _mart(analytics.revenue_cube)
 approx_revenue_quantiles = _mart(analytics.approx_revenue_quantiles)
 approx_top_products = _mart(analytics.approx_top_products)
+store_revenue_forecast = _mart(analytics.store_revenue_forecast)
+category_trend_fit = _mart(analytics.category_trend_fit)
 
 
 def calendar_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

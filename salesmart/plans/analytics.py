@@ -335,3 +335,84 @@ def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
     )
     total = units.agg(F.sum("units_estimate")).first()[0] or 0
     return units.where(F.col("units_estimate") >= F.lit(share * total)).select("product_sk", "units_estimate")
+
+
+def store_revenue_forecast(wh: Warehouse) -> DataFrame:
+    """Next-month revenue per store from a least-squares line of monthly revenue on the month index.
+
+    Points are the store's months with at least one sale (x = 12 * year + month,
+    y = that month's revenue); stores need two of them.  The fact is first summed
+    per store and month, so the fit runs over a table of stores x months rows.
+    """
+    monthly = (
+        _fact_dated(wh)
+        .groupBy("store_sk", "year_num", "month_num")
+        .agg(F.sum("sale_total_price").cast("double").alias("y"))
+        .withColumn("x", month_index("year_num", "month_num").cast("double"))
+    )
+    fit = (
+        monthly.groupBy("store_sk")
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            F.regr_slope("y", "x").alias("slope"),
+            F.regr_intercept("y", "x").alias("intercept"),
+            F.max("x").alias("last_x"),
+        )
+        .where(F.col("months") >= 2)
+    )
+    return fit.select(
+        "store_sk",
+        "months",
+        "slope",
+        "intercept",
+        (F.col("intercept") + F.col("slope") * (F.col("last_x") + 1)).alias("forecast"),
+    )
+
+
+def category_trend_fit(wh: Warehouse) -> DataFrame:
+    """Least-squares revenue trend per product category over its active months, with R squared.
+
+    Points run over every calendar month from the category's first to its last
+    sale month (x = 0, 1, ...), months without a sale counting as revenue 0.  The
+    gap-free series is generated from each category's two bounds, so its size is
+    categories x months spanned, independent of the number of sales.  R squared
+    is NULL when all revenues are equal; a single point has slope 0.
+    """
+    per_product_month = (
+        _fact_dated(wh)
+        .groupBy("product_sk", "year_num", "month_num")
+        .agg(F.sum("sale_total_price").alias("revenue"))
+    )
+    monthly = (
+        per_product_month.join(_product_category(wh).select("product_sk", "product_category"), "product_sk")
+        .groupBy("product_category", month_index("year_num", "month_num").alias("m"))
+        .agg(F.sum("revenue").cast("double").alias("revenue"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    bounds = monthly.groupBy("product_category").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
+    series = bounds.select(
+        "product_category", "first_m", F.explode(F.sequence("first_m", "last_m")).alias("m")
+    )
+    points = series.join(monthly, ["product_category", "m"], "left").select(
+        "product_category",
+        (F.col("m") - F.col("first_m")).cast("double").alias("x"),
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("y"),
+    )
+    fit = points.groupBy("product_category").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
+        F.regr_r2("y", "x").alias("r2"),
+        F.min("y").alias("y_min"),
+        F.max("y").alias("y_max"),
+    )
+    single = F.col("months") == 1
+    return fit.select(
+        "product_category",
+        "months",
+        F.when(single, F.col("y_min")).otherwise(F.col("intercept")).alias("intercept"),
+        F.when(single, F.lit(0.0)).otherwise(F.col("slope")).alias("slope"),
+        F.when(F.col("y_min") == F.col("y_max"), F.lit(None).cast("double")).otherwise(F.col("r2")).alias(
+            "r_squared"
+        ),
+    )

@@ -194,3 +194,40 @@ GROUP BY source_product_id, product_name, cat, pet, list_price, product_brand, p
          product_size
 HAVING count(DISTINCT (coalesce(raw_id, chr(0)), coalesce(raw_price, chr(0)))) > 1
 """
+
+STORE_REVENUE_FORECAST_SQL = (
+    WAREHOUSE_CTES
+    + """
+SELECT store_sk, CAST(count(*) AS BIGINT) AS months, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 1) AS forecast
+FROM (SELECT store_sk, CAST(12 * year_num + month_num AS DOUBLE) AS x, CAST(sum(sale_total_price) AS DOUBLE) AS y
+      FROM sales_view GROUP BY store_sk, year_num, month_num)
+GROUP BY store_sk HAVING count(*) >= 2
+"""
+)
+
+CATEGORY_TREND_FIT_SQL = (
+    WAREHOUSE_CTES
+    + """
+, monthly AS (
+    SELECT product_category, 12 * year_num + month_num AS m, CAST(sum(sale_total_price) AS DOUBLE) AS revenue
+    FROM sales_view GROUP BY ALL),
+points AS (
+    SELECT b.product_category, CAST(s.m - b.first_m AS DOUBLE) AS x, coalesce(monthly.revenue, 0.0) AS y
+    FROM (SELECT product_category, min(m) AS first_m, max(m) AS last_m FROM monthly GROUP BY ALL) b,
+         LATERAL (SELECT unnest(range(b.first_m, b.last_m + 1)) AS m) s
+    LEFT JOIN monthly ON monthly.product_category = b.product_category AND monthly.m = s.m),
+sums AS (
+    SELECT product_category, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy,
+           min(y) AS y_min, max(y) AS y_max
+    FROM points GROUP BY ALL),
+line AS (
+    SELECT *, CASE WHEN n = 1 THEN 0.0 ELSE (n * sxy - sx * sy) / (n * sxx - sx * sx) END AS b FROM sums)
+SELECT l.product_category, CAST(l.n AS INTEGER) AS months, (l.sy - l.b * l.sx) / l.n AS intercept, l.b AS slope,
+       CASE WHEN l.y_min = l.y_max THEN NULL
+            ELSE 1 - sum(power(p.y - ((l.sy - l.b * l.sx) / l.n + l.b * p.x), 2))
+                     / sum(power(p.y - l.sy / l.n, 2)) END AS r_squared
+FROM line l JOIN points p USING (product_category)
+GROUP BY l.product_category, l.n, l.sy, l.sx, l.b, l.y_min, l.y_max
+"""
+)
