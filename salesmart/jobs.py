@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
 from salesmart.operators.lineage import shared_dir
-from salesmart.plans import analytics, checks, incremental, ingest, marts, pipeline, profiling
+from salesmart.plans import analytics, checks, incremental, ingest, marts, models, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact
 from salesmart.sources import tables
@@ -243,3 +243,9 @@ def customer_dim_upsert(spark: SparkSession, tables_dir: str, root: str | None =
         staged(spark, tables_dir),
         root or work_root(spark, "customers"),
     )
+
+
+# Learned models
+
+customer_kmeans_segments = _mart(models.customer_segments)
+product_rating_model = _mart(models.product_rating_model)
