@@ -90,17 +90,18 @@ def dense_number(
     name: str,
     *,
     start: int = 1,
+    rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     samples_per_bucket: int = SAMPLES_PER_BUCKET,
 ) -> DataFrame:
     """Add ``name`` numbering rows start, start+1, ... in ascending ``order_cols`` order, NULLs first.
 
     Pass a unique key: rows that tie on ``order_cols`` get distinct numbers in an
-    arbitrary order.  The input is scanned up to four times (count, sample, bucket
-    counts, result); persist it if it is expensive.
+    arbitrary order.  The input is scanned up to four times (count unless ``rows``
+    is given, sample, bucket counts, result); persist it if it is expensive.
     """
     order_cols = list(order_cols)
-    n = df.count()
+    n = df.count() if rows is None else rows
     key = F.struct(*[F.col(c).alias(c) for c in order_cols])
     bucket, buckets = _range_buckets(df, key, n, rows_per_bucket, samples_per_bucket)
     tagged = df.withColumn("_bucket", bucket)

@@ -20,7 +20,8 @@ Surrogate keys are dense, 1..N in natural-key order (NULLs first), computed by
 the same keys.  ``fact_sk`` is the staged ``row_id``, which is already unique.
 
 Dimensions are persisted once built: every later dimension and the fact read
-them, and their row counts decide which lookups are broadcast.
+them, and their row counts decide which lookups are broadcast.  The members of
+independent dimensions are counted together, three jobs for all nine.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from salesmart.functions.calendar import date_parts
 from salesmart.functions.text import blank_to_null, is_blank, trim_spaces
 from salesmart.functions.typing import to_date_mdy, to_decimal, to_int
 from salesmart.operators.dedup import first_per_key
+from salesmart.operators.constraints import union_all
 from salesmart.operators.lookup import sized
 from salesmart.operators.numbering import dense_number
 from salesmart.schemas import WAREHOUSE, WAREHOUSE_ORDER
@@ -57,6 +59,7 @@ class Warehouse:
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
+    cached: list[DataFrame] = field(default_factory=list)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -67,19 +70,27 @@ class Warehouse:
 
     def release(self) -> None:
         """Drop cached dimension data."""
-        for df in self.tables.values():
+        for df in list(self.tables.values()) + self.cached:
             df.unpersist()
 
 
-def _keyed(members: DataFrame, table: str, key_cols: tuple[str, ...] | list[str], start: int = 1):
-    """Number ``members`` by ``key_cols`` into the table's surrogate key; persist and count it."""
+def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames from one Spark job.
+
+    The counts are one union of global aggregates, so the scheduler runs the
+    independent stages side by side instead of one job per frame.
+    """
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in frames.items()
+    ]
+    return {r["name"]: r["n"] for r in union_all(parts).collect()}
+
+
+def _numbered(members: DataFrame, table: str, key_cols, rows: int, start: int = 1) -> DataFrame:
+    """Number persisted ``members`` (``rows`` of them) by ``key_cols`` into the table's surrogate key."""
     spec = WAREHOUSE[table]
-    members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    numbered = dense_number(members, list(key_cols), spec.surrogate_key, start=start).select(*spec.columns)
-    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    n = numbered.count()
-    members.unpersist()
-    return numbered, n
+    numbered = dense_number(members, list(key_cols), spec.surrogate_key, start=start, rows=rows)
+    return numbered.select(*spec.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def country_members(staged: DataFrame) -> DataFrame:
@@ -272,36 +283,68 @@ def supplier_members(staged: DataFrame, dim_country: DataFrame, dim_city: DataFr
     return first_per_key(cand, ["email"])
 
 
+# Dimensions in build order: each level reads only the levels before it.
+LEVELS = (
+    ("dim_country", "dim_product_category", "dim_date"),
+    ("dim_city", "dim_customer", "dim_seller", "dim_product"),
+    ("dim_store", "dim_supplier"),
+)
+
+NATURAL_KEYS = {
+    "dim_country": ("country_name",),
+    "dim_city": ("city_name", "state_name", "country_sk"),
+    "dim_product_category": ("product_category", "pet_category"),
+    "dim_date": ("full_date",),
+    "dim_customer": ("email",),
+    "dim_seller": ("email",),
+    "dim_product": PRODUCT_KEY,
+    "dim_store": ("email",),
+    "dim_supplier": ("email",),
+}
+
+
+def members_of(name: str, staged: DataFrame, wh: Warehouse) -> DataFrame:
+    """The unnumbered members of dimension ``name``; its parents must already be in ``wh``."""
+    if name == "dim_country":
+        return country_members(staged)
+    if name == "dim_city":
+        return city_members(staged, wh.lookup("dim_country"))
+    if name == "dim_product_category":
+        return category_members(staged)
+    if name == "dim_date":
+        return date_members(staged)
+    if name == "dim_customer":
+        return customer_members(staged, wh.lookup("dim_country"))
+    if name == "dim_seller":
+        return seller_members(staged, wh.lookup("dim_country"))
+    if name == "dim_product":
+        return product_members(staged, wh.lookup("dim_product_category"))
+    if name == "dim_store":
+        return store_members(staged, wh.lookup("dim_country"), wh.lookup("dim_city"))
+    if name == "dim_supplier":
+        return supplier_members(staged, wh.lookup("dim_country"), wh.lookup("dim_city"))
+    raise KeyError(name)
+
+
 def build_dimensions(staged: DataFrame, only: set[str] | None = None) -> Warehouse:
-    """Build the dimensions (all, or ``only`` these and what they depend on), parents first."""
+    """Build the dimensions (all, or ``only`` these and what they depend on), parents first.
+
+    The members of one level are persisted and counted by a single job; the
+    counts decide numbering ranges and broadcast lookups, and numbering itself
+    stays lazy until a later level, the fact or a caller reads it.
+    """
     need = set(WAREHOUSE_ORDER[:-1]) if only is None else _with_parents(only)
     wh = Warehouse()
-
-    def put(name, members, key):
-        wh.tables[name], wh.rows[name] = _keyed(members, name, key)
-
-    if "dim_country" in need:
-        put("dim_country", country_members(staged), ["country_name"])
-    if "dim_city" in need:
-        put("dim_city", city_members(staged, wh.lookup("dim_country")), ["city_name", "state_name", "country_sk"])
-    if "dim_product_category" in need:
-        put("dim_product_category", category_members(staged), ["product_category", "pet_category"])
-    if "dim_date" in need:
-        put("dim_date", date_members(staged), ["full_date"])
-    if "dim_customer" in need:
-        put("dim_customer", customer_members(staged, wh.lookup("dim_country")), ["email"])
-    if "dim_seller" in need:
-        put("dim_seller", seller_members(staged, wh.lookup("dim_country")), ["email"])
-    if "dim_product" in need:
-        put("dim_product", product_members(staged, wh.lookup("dim_product_category")), PRODUCT_KEY)
-    if "dim_store" in need:
-        put("dim_store", store_members(staged, wh.lookup("dim_country"), wh.lookup("dim_city")), ["email"])
-    if "dim_supplier" in need:
-        put(
-            "dim_supplier",
-            supplier_members(staged, wh.lookup("dim_country"), wh.lookup("dim_city")),
-            ["email"],
-        )
+    for level in LEVELS:
+        names = [n for n in level if n in need]
+        if not names:
+            continue
+        members = {n: members_of(n, staged, wh).persist(StorageLevel.MEMORY_AND_DISK) for n in names}
+        counts = count_all(members)
+        for n in names:
+            wh.cached.append(members[n])
+            wh.tables[n] = _numbered(members[n], n, NATURAL_KEYS[n], counts[n])
+            wh.rows[n] = counts[n]
     return wh
 
 
