@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
-from salesmart.operators.lineage import shared_dir
+from salesmart.operators.lineage import release_held, shared_dir
 from salesmart.plans import analytics, checks, incremental, ingest, marts, models, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact
@@ -35,7 +35,11 @@ def warehouse(spark: SparkSession, tables_dir: str, only: set[str] | None = None
 
 
 def warehouse_of(rows: DataFrame, only: set[str] | None = None) -> Warehouse:
-    """The warehouse built in memory from ``rows`` of staging (not published)."""
+    """The warehouse built in memory from ``rows`` of staging (not published).
+
+    Caches held by earlier jobs of the session are released first.
+    """
+    release_held()
     checks.check_sale_dates(rows)
     wh = build_dimensions(rows, only)
     if only is None or "fact_sales" in only:

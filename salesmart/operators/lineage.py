@@ -4,6 +4,11 @@ With a checkpoint folder configured on the session (``spark.checkpoint.dir``, a
 shared folder on a cluster) the data is written there by ``checkpoint()``, which
 survives the loss of executors and cuts the plan.  Without one, it is persisted
 to executor memory and disk; a lost block is then recomputed from its lineage.
+
+Frames persisted while a job is planned are held in a list and released when
+the next warehouse build starts, so a long session running job after job keeps
+only the latest job's cache.  Releasing is always safe: a released frame that is
+read again is recomputed from its lineage.
 """
 
 from __future__ import annotations
@@ -37,10 +42,26 @@ def shared_dir(df_or_spark) -> str:
     return sc.getCheckpointDir()
 
 
+_held: list[DataFrame] = []
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """Persist ``df`` to memory, spilling to disk, until :func:`release_held` is called."""
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _held.append(out)
+    return out
+
+
+def release_held() -> None:
+    """Unpersist every frame held by earlier jobs."""
+    while _held:
+        _held.pop().unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame reading the stored result."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = hold(df)
     out.count()
     return out

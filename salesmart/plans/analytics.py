@@ -13,12 +13,12 @@ revenue is the exact sum of ``sale_total_price`` as decimal(18,2).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_index
 from salesmart.functions.money import money
+from salesmart.operators.lineage import hold
 from salesmart.operators.lookup import sized
 from salesmart.operators.numbering import dense_number, rank_desc
 from salesmart.plans.marts import customer_totals
@@ -89,7 +89,7 @@ def customer_revenue_deciles(wh: Warehouse) -> DataFrame:
         .join(_customer_country(wh), "customer_sk")
         .select("customer_sk", "customer_email", money("revenue_sum").alias("total_revenue"))
         .withColumn("_neg", -F.col("total_revenue"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(hold)
     )
     n = t.count()
     numbered = dense_number(t, ["_neg", "customer_email"], "_pos")
@@ -151,7 +151,7 @@ def category_month_over_month(wh: Warehouse) -> DataFrame:
         .groupBy("product_category", "year_num", "month_num")
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("_m", month_index("year_num", "month_num"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(hold)
     )
     prev = monthly.select(
         "product_category", (F.col("_m") + 1).alias("_m"), F.col("revenue").alias("prev_revenue")
@@ -195,7 +195,7 @@ def customer_rfm(wh: Warehouse) -> DataFrame:
             F.count(F.lit(1)).alias("distinct_products"),
             F.sum("revenue").alias("revenue"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(hold)
     )
     latest = per_customer.agg(F.max("last_sale_date")).first()[0]
     return per_customer.select(
@@ -215,9 +215,7 @@ def seller_revenue(wh: Warehouse) -> DataFrame:
         F.sum("sale_total_price").alias("revenue_sum"), F.count(F.lit(1)).alias("orders_count")
     )
     sellers = sized(wh["dim_seller"].select("seller_sk", "email"), wh.rows.get("dim_seller"))
-    t = t.join(sellers, "seller_sk").withColumn("revenue", money("revenue_sum")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    t = t.join(sellers, "seller_sk").withColumn("revenue", money("revenue_sum")).transform(hold)
     ranked = rank_desc(t, "revenue", "rank_by_revenue")
     return ranked.select("seller_sk", "email", "revenue", "orders_count", "rank_by_revenue")
 
@@ -331,7 +329,7 @@ def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
         wh["fact_sales"]
         .groupBy("product_sk")
         .agg(F.sum("sale_quantity").cast("long").alias("units_estimate"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(hold)
     )
     total = units.agg(F.sum("units_estimate")).first()[0] or 0
     return units.where(F.col("units_estimate") >= F.lit(share * total)).select("product_sk", "units_estimate")
@@ -387,7 +385,7 @@ def category_trend_fit(wh: Warehouse) -> DataFrame:
         per_product_month.join(_product_category(wh).select("product_sk", "product_category"), "product_sk")
         .groupBy("product_category", month_index("year_num", "month_num").alias("m"))
         .agg(F.sum("revenue").cast("double").alias("revenue"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .transform(hold)
     )
     bounds = monthly.groupBy("product_category").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
     series = bounds.select(

@@ -17,12 +17,12 @@ Measures, as published:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import period_label
 from salesmart.functions.money import mean_money, money
+from salesmart.operators.lineage import hold
 from salesmart.operators.lookup import sized
 from salesmart.operators.numbering import rank_desc
 from salesmart.plans.sales_view import customer_names, product_names, store_names, supplier_names
@@ -73,9 +73,7 @@ def _entity_totals(fact: DataFrame, keys: list[str], with_units: bool = False) -
 def product_totals(wh: Warehouse) -> DataFrame:
     """Per sold product: units, revenue and fact rows, with its name, category, rating and reviews."""
     totals = _entity_totals(wh["fact_sales"], ["product_sk"], with_units=True)
-    return totals.join(sized(product_names(wh), wh.rows.get("dim_product")), "product_sk").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    return totals.join(sized(product_names(wh), wh.rows.get("dim_product")), "product_sk").transform(hold)
 
 
 def product_detail(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
@@ -124,9 +122,7 @@ def product_quality(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame
 def customer_totals(wh: Warehouse) -> DataFrame:
     """Per customer with sales: revenue sum and fact rows, with email and country name."""
     totals = _entity_totals(wh["fact_sales"], ["customer_sk"])
-    return totals.join(sized(customer_names(wh), wh.rows.get("dim_customer")), "customer_sk").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    return totals.join(sized(customer_names(wh), wh.rows.get("dim_customer")), "customer_sk").transform(hold)
 
 
 def customer_detail(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
@@ -197,14 +193,14 @@ def yearly_trend(wh: Warehouse) -> DataFrame:
 
 
 def mart_time_sales(wh: Warehouse) -> DataFrame:
-    t = time_totals(wh).persist(StorageLevel.MEMORY_AND_DISK)
+    t = time_totals(wh).transform(hold)
     return _time_section(t, True).unionByName(_time_section(t, False))
 
 
 def store_detail(wh: Warehouse) -> DataFrame:
     totals = _entity_totals(wh["fact_sales"], ["store_sk"])
     t = totals.join(sized(store_names(wh), wh.rows.get("dim_store")), "store_sk")
-    t = t.withColumn("revenue", money("revenue_sum")).persist(StorageLevel.MEMORY_AND_DISK)
+    t = t.withColumn("revenue", money("revenue_sum")).transform(hold)
     ranked = rank_desc(t, "revenue", "rank_by_revenue")
     out = ranked.select(
         "store_sk",
@@ -229,7 +225,7 @@ def supplier_detail(wh: Warehouse) -> DataFrame:
         F.sum(F.col("list_price") * F.col("orders_count")).alias("price_sum"),
     )
     t = weighted.join(sized(supplier_names(wh), wh.rows.get("dim_supplier")), "supplier_sk")
-    t = t.withColumn("revenue", money("revenue_sum")).persist(StorageLevel.MEMORY_AND_DISK)
+    t = t.withColumn("revenue", money("revenue_sum")).transform(hold)
     ranked = rank_desc(t, "revenue", "rank_by_revenue")
     out = ranked.select(
         "supplier_sk",

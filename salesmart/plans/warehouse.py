@@ -28,15 +28,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_parts
 from salesmart.functions.text import blank_to_null, is_blank, trim_spaces
 from salesmart.functions.typing import to_date_mdy, to_decimal, to_int
-from salesmart.operators.dedup import first_per_key
 from salesmart.operators.constraints import union_all
+from salesmart.operators.dedup import first_per_key
+from salesmart.operators.lineage import hold
 from salesmart.operators.lookup import sized
 from salesmart.operators.numbering import dense_number
 from salesmart.schemas import WAREHOUSE, WAREHOUSE_ORDER
@@ -90,7 +90,7 @@ def _numbered(members: DataFrame, table: str, key_cols, rows: int, start: int =
     """Number persisted ``members`` (``rows`` of them) by ``key_cols`` into the table's surrogate key."""
     spec = WAREHOUSE[table]
     numbered = dense_number(members, list(key_cols), spec.surrogate_key, start=start, rows=rows)
-    return numbered.select(*spec.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    return numbered.select(*spec.columns).transform(hold)
 
 
 def country_members(staged: DataFrame) -> DataFrame:
@@ -339,7 +339,7 @@ def build_dimensions(staged: DataFrame, only: set[str] | None = None) -> Warehou
         names = [n for n in level if n in need]
         if not names:
             continue
-        members = {n: members_of(n, staged, wh).persist(StorageLevel.MEMORY_AND_DISK) for n in names}
+        members = {n: members_of(n, staged, wh).transform(hold) for n in names}
         counts = count_all(members)
         for n in names:
             wh.cached.append(members[n])
