@@ -54,14 +54,17 @@ def foreign_key_report(staged: DataFrame, wh: Warehouse) -> DataFrame:
 
 
 def validate(staged: DataFrame, wh: Warehouse) -> None:
-    """Raise :class:`LoadCheckError` listing every failed constraint."""
-    problems = []
-    for r in not_null_report(staged, wh).where("null_rows > 0").collect():
-        problems.append(f"{r.table_name}.{r.column_name}: {r.null_rows} NULL rows")
-    for r in unique_report(wh).where("duplicate_keys > 0").collect():
-        problems.append(f"{r.table_name}({r.key_columns}): {r.duplicate_keys} duplicated keys")
-    for r in foreign_key_report(staged, wh).where("orphan_rows > 0").collect():
-        problems.append(f"{r.child} -> {r.parent}: {r.orphan_rows} orphan rows")
+    """Raise :class:`LoadCheckError` listing every failed constraint (one job computes all three reports)."""
+    nulls = not_null_report(staged, wh).where("null_rows > 0").select(
+        F.format_string("%s.%s: %d NULL rows", "table_name", "column_name", "null_rows").alias("problem")
+    )
+    dupes = unique_report(wh).where("duplicate_keys > 0").select(
+        F.format_string("%s(%s): %d duplicated keys", "table_name", "key_columns", "duplicate_keys").alias("problem")
+    )
+    orphans = foreign_key_report(staged, wh).where("orphan_rows > 0").select(
+        F.format_string("%s -> %s: %d orphan rows", "child", "parent", "orphan_rows").alias("problem")
+    )
+    problems = sorted(r.problem for r in union_all([nulls, dupes, orphans]).collect())
     if problems:
         raise LoadCheckError("warehouse load refused: " + "; ".join(problems))
 

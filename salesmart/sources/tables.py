@@ -19,11 +19,14 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.parallel import run_all
+
 _COMMIT_SCHEMA = "table_name STRING, version STRING"
 
 
@@ -66,11 +69,15 @@ def publish(
     partition_by: Mapping[str, Sequence[str]] | None = None,
     version: str | None = None,
 ) -> str:
-    """Write every table, then commit them together; returns the version."""
+    """Write every table (concurrently), then commit them together; returns the version."""
     retry = version is not None
     version = version or new_version()
-    for name, df in tables.items():
-        write_version(df, root, name, version, (partition_by or {}).get(name), replace_uncommitted=retry)
+    run_all(
+        {
+            name: partial(write_version, df, root, name, version, (partition_by or {}).get(name), retry)
+            for name, df in tables.items()
+        }
+    )
     commit(spark, root, list(tables), version, replace=retry)
     return version
 

@@ -7,9 +7,12 @@ import os
 import pytest
 from conftest import duck
 from frames import diff
+from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.plans import warehouse_sql
+from salesmart.plans import checks, pipeline, warehouse_sql
+from salesmart.sources import tables
+from salesmart.sources.staging import read_staged
 
 TABLES = [
     "dim_country",
@@ -55,3 +58,25 @@ def test_odd_tables_match_reference(spark, data_root):
 def test_typed_staging_matches_reference(spark, sf01):
     expected = duck(sf01).sql(warehouse_sql.TYPED_STAGING_SQL).df()
     assert diff(jobs.typed_staging(spark, sf01).toPandas(), expected) is None
+
+
+def _staged_with(spark, tables_dir, **replaced):
+    """The staged rows with whole columns replaced by one value (made up to break the load)."""
+    rows = read_staged(spark, tables_dir)
+    for column, value in replaced.items():
+        rows = rows.withColumn(column, F.lit(value).cast("string"))
+    return rows
+
+
+@pytest.mark.parametrize(
+    "replaced, message",
+    [
+        ({"store_name": None}, "dim_store.store_name"),
+        ({"sale_date": "13/45/2021"}, "unparseable sale dates"),
+    ],
+)
+def test_bad_load_is_refused_and_nothing_is_published(spark, sf001, scratch, replaced, message):
+    root = os.path.join(scratch, "warehouse")
+    with pytest.raises(checks.LoadCheckError, match=message):
+        pipeline.load_warehouse(spark, _staged_with(spark, sf001, **replaced), root)
+    assert tables.current_version(spark, root, "fact_sales") is None
