@@ -188,6 +188,7 @@ category_month_over_month = _mart(analytics.category_month_over_month)
 customer_rfm = _mart(analytics.customer_rfm)
 seller_revenue = _mart(analytics.seller_revenue)
 store_monthly_revenue = _mart(analytics.store_monthly_revenue)
+store_weekday_profile = _mart(analytics.store_weekday_profile)
 revenue_cube = _mart(analytics.revenue_cube)
 approx_revenue_quantiles = _mart(analytics.approx_revenue_quantiles)
 approx_top_products = _mart(analytics.approx_top_products)

@@ -262,6 +262,34 @@ def store_monthly_revenue(wh: Warehouse) -> DataFrame:
     )
 
 
+def store_weekday_profile(wh: Warehouse) -> DataFrame:
+    """Revenue, fact rows and revenue share of each weekday (Monday = 1) per store.
+
+    The fact is reduced to one row per (store, day) before the weekday is taken,
+    so the shuffle carries at most one row per calendar day of a store; the share
+    window then sees at most seven rows per store.
+    """
+    daily = (
+        wh["fact_sales"]
+        .groupBy("store_sk", "date_sk")
+        .agg(F.sum("sale_total_price").alias("revenue"), F.count(F.lit(1)).alias("orders_count"))
+        .join(_dates(wh).select("date_sk", "full_date"), "date_sk")
+    )
+    t = daily.groupBy("store_sk", (F.weekday("full_date") + 1).cast("int").alias("day_of_week")).agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders_count").alias("orders_count")
+    )
+    stores = sized(store_names(wh).select("store_sk", "store_name"), wh.rows.get("dim_store"))
+    store_total = F.sum("revenue").over(Window.partitionBy("store_sk"))
+    return t.join(stores, "store_sk").select(
+        "store_sk",
+        "store_name",
+        "day_of_week",
+        money("revenue").alias("revenue"),
+        F.col("orders_count").cast("long").alias("orders_count"),
+        (money("revenue").cast("double") / money(store_total).cast("double")).alias("revenue_share"),
+    )
+
+
 def revenue_cube(wh: Warehouse) -> DataFrame:
     """Revenue and fact rows for all 8 subsets of (category, customer country, year), grand total included.
 

@@ -131,6 +131,20 @@ FROM sales_view GROUP BY store_sk, store_name, year_num, month_num
 """
 )
 
+STORE_WEEKDAY_PROFILE_SQL = (
+    WAREHOUSE_CTES
+    + f"""
+SELECT store_sk, store_name, day_of_week, revenue, orders_count,
+       CAST(revenue AS DOUBLE) / CAST(CAST(sum(revenue) OVER (PARTITION BY store_sk) AS {_MONEY}) AS DOUBLE)
+         AS revenue_share
+FROM (
+  SELECT store_sk, store_name, CAST(isodow(full_date) AS INTEGER) AS day_of_week,
+         CAST(sum(sale_total_price) AS {_MONEY}) AS revenue, CAST(count(*) AS BIGINT) AS orders_count
+  FROM sales_view GROUP BY store_sk, store_name, day_of_week
+)
+"""
+)
+
 REVENUE_CUBE_SQL = (
     WAREHOUSE_CTES
     + f"""

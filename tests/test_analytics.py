@@ -24,6 +24,7 @@ WAREHOUSE_QUERIES = {
     "seller_revenue": analytics_sql.SELLER_REVENUE_SQL,
     "calendar_dates": analytics_sql.CALENDAR_DATES_SQL,
     "store_monthly_revenue": analytics_sql.STORE_MONTHLY_REVENUE_SQL,
+    "store_weekday_profile": analytics_sql.STORE_WEEKDAY_PROFILE_SQL,
     "revenue_cube": analytics_sql.REVENUE_CUBE_SQL,
 }
 
@@ -65,6 +66,15 @@ def test_store_months_add_up_to_store_revenue(built):
     assert months.join(stores, "store_sk", "full_outer").where("r IS NULL OR s IS NULL OR r <> s").count() == 0
 
 
+def test_store_weekdays_add_up_to_store_revenue(built):
+    days = analytics.store_weekday_profile(built)
+    per_store = days.groupBy("store_sk").agg(F.sum("revenue").alias("r"), F.sum("revenue_share").alias("share"))
+    stores = jobs.marts.store_detail(built).select("store_sk", F.col("revenue").alias("s"))
+    joined = per_store.join(stores, "store_sk", "full_outer")
+    assert joined.where("r IS NULL OR s IS NULL OR r <> s OR abs(share - 1) > 1e-9").count() == 0
+    assert days.where("day_of_week < 1 OR day_of_week > 7").count() == 0
+
+
 def test_approx_customers_within_five_percent(staged01, sf01):
     actual = dict(
         (r.customer_country, r.approx_customers)
