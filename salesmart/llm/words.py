@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; one longer text is taken alone.
 CHUNK_BYTES = 4 << 20
@@ -128,9 +129,26 @@ def words_of(texts: pa.Array, *, lower: bool = False) -> Words:
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of all batches, in slices of about CHUNK_BYTES of text."""
     for batch in batches:
-        sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         block = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
+
+
+def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each text's runs of ``length`` words, and where each text's begin.
+
+    A text with fewer words has its whole sequence as its only shingle; one without words
+    has none.
+    """
+    starts, runs = words.runs(length)
+    first = np.searchsorted(starts, words.first)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < length))
+    whole = _sequence.runs(words.hashes, words.first[short], words.first[short + 1])
+    sets = [np.unique(runs[a:b]) for a, b in zip(first, first[1:], strict=False)]
+    for i, h in zip(short, whole, strict=True):
+        sets[i] = h.reshape(1)
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    return np.concatenate([np.empty(0, np.uint64), *sets]), np.concatenate([[0], np.cumsum(sizes)])
