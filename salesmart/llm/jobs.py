@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.llm import line_runs, quality
+from salesmart.llm import line_runs, near_duplicates, quality, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that repeat earlier ones."""
     return line_runs.drop_repeated_lines(read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), length=3, percent=85)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt without the third that is held out."""
+    documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = toxicity.fold(F.col("doc_id"), 3) == 1
+    model = toxicity.fit_toxicity(documents.where(~held_out), labels.where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_spans"
+    )

@@ -19,6 +19,8 @@ CHUNK_BYTES = 4 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
+#: ASCII characters other than letters and digits, which end a word where ``letters`` is asked for.
+_IS_MARK = _IS_SPACE | ((_BYTES < 128) & ~np.array([chr(b).isalnum() for b in _BYTES]))
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
 
@@ -68,8 +70,8 @@ _LOWER_VALUES = _VALUES[_LOWER]
 class Words:
     """Words of a slice of texts in reading order.
 
-    ``first[i]:first[i + 1]`` are the words of text i; ``starts`` and ``ends`` are byte
-    offsets into ``data``.
+    ``first[i]:first[i + 1]`` are the words of text i; ``starts``, ``ends`` and
+    ``text_starts`` are byte offsets into ``data``.
     """
 
     data: np.ndarray
@@ -77,6 +79,8 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    text_starts: np.ndarray
+    prefixes: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -103,15 +107,20 @@ def run_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     return _sequence.runs(hashes, starts, starts + length)
 
 
-def words_of(texts: pa.Array, *, lower: bool = False) -> Words:
-    """Words of all texts; a NULL text has none.  ``lower`` hashes A-Z as a-z."""
+def words_of(texts: pa.Array, *, lower: bool = False, letters: bool = False, prefixes: tuple[int, ...] = ()) -> Words:
+    """Words of all texts; a NULL text has none.
+
+    ``lower`` hashes A-Z as a-z.  ``letters`` also ends words at ASCII punctuation.
+    ``prefixes`` adds a hash of each word's first so many bytes, a row per length; shorter
+    words have 0 there.
+    """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     held = texts.buffers()[2]
     data = np.frombuffer(held, np.uint8)[offsets[0] : offsets[-1]] if held else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~(_IS_MARK if letters else _IS_SPACE)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[offsets] = inside[offsets]
@@ -122,8 +131,11 @@ def words_of(texts: pa.Array, *, lower: bool = False) -> Words:
     last = last[last >= 0]
     ends[last] = inside[last]
     ends = np.flatnonzero(ends) + 1
-    hashes = _letters.runs((_LOWER_VALUES if lower else _VALUES)[data], starts, ends)
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    stops = np.stack([ends, *(np.minimum(starts + n, ends) for n in prefixes)])
+    hashes = _letters.runs((_LOWER_VALUES if lower else _VALUES)[data], starts, stops)
+    for row, n in zip(hashes[1:], prefixes, strict=True):
+        row[:] = np.where(ends - starts > n, mix(row + np.uint64(n)), 0)
+    return Words(data, starts, ends, hashes[0], np.searchsorted(starts, offsets), offsets[:-1], hashes[1:])
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
