@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import line_runs, near_duplicates, quality, toxicity
+from salesmart.llm import decontamination, line_runs, near_duplicates, quality, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_spans"
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, and how much the items were edited."""
+    return decontamination.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
