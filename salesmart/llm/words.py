@@ -138,11 +138,13 @@ def words_of(texts: pa.Array, *, lower: bool = False, letters: bool = False, pre
     return Words(data, starts, ends, hashes[0], np.searchsorted(starts, offsets), offsets[:-1], hashes[1:])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, in slices of about CHUNK_BYTES of text."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in slices of about ``size`` bytes of text."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        block = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:
