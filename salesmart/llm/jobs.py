@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, line_runs, near_duplicates, quality, toxicity
+from salesmart.llm import decontamination, line_runs, near_duplicates, pieces, quality, toxicity
+from salesmart.llm import token_files as token_storage
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +43,17 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark items, and how much the items were edited."""
     return decontamination.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in binary token files, read back from them, and its checksum."""
+    path = token_storage.new_folder(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_storage.write_token_files(read(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    return token_storage.read_token_files(spark, path)
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as ids of a SentencePiece vocabulary, with a check that decoding restores it."""
+    model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_documents(read(spark, tables_dir, "documents"), model)

@@ -6,14 +6,17 @@ see only the distinct ones.  Parts are compared as strings by Arrow, not by hash
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text whose distinct parts are found together.
-PARTS_BYTES = 16 << 20
+PARTS_BYTES = 8 << 20
+#: Bytes of parts and codes that an encoder remembers.
+KNOWN_BYTES = 24 << 20
 
 
 @dataclass
@@ -41,6 +44,30 @@ class Ragged:
         return Ragged(self.values, self.first[first])
 
 
+class PartEncoder:
+    """Encodes distinct parts and remembers what it has encoded, up to KNOWN_BYTES.
+
+    ``encode`` turns a list of strings into one list of ids for each.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], typecode: str):
+        self.encode, self.typecode = encode, typecode
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def __call__(self, parts: list[str]) -> Ragged:
+        if self.held > KNOWN_BYTES:
+            self.known, self.held = {}, 0
+        new = [p for p in parts if p not in self.known]
+        ids = [array(self.typecode, x).tobytes() for x in self.encode(new)]
+        self.known.update(zip(new, ids, strict=True))
+        self.held += sum(map(len, new)) + sum(map(len, ids))
+        found = [self.known[p] for p in parts]
+        values = np.frombuffer(b"".join(found), self.typecode)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // values.itemsize
+        return Ragged(values, np.concatenate([[0], np.cumsum(sizes)]))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and where each begins and the last ends."""
     texts = texts.cast(pa.large_string())
@@ -51,7 +78,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode_parts(
-    texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Ragged]
+    texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray], encode: PartEncoder
 ) -> Ragged:
     """Encode each text as its parts' codes in a row.
 

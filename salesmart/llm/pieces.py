@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.parts import PARTS_BYTES, Ragged, encode_parts
+from salesmart.llm.parts import PARTS_BYTES, PartEncoder, Ragged, encode_parts
 from salesmart.llm.words import slices
 
 #: Stands for a space in the pieces of a model.
@@ -42,6 +42,9 @@ class PieceModel:
     lengths: dict[str, list[int]]  # of the pieces that end in two given characters, longest first
     unknown: float
 
+    def __post_init__(self):
+        self.encoder = PartEncoder(self._encode_words, "i")
+
     @staticmethod
     def load(path: str, *, as_stored: bool = False) -> PieceModel:
         """Read a model file without a normaliser whose vocabulary has all 256 bytes.
@@ -77,7 +80,7 @@ class PieceModel:
         ordered = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         return PieceModel(pieces, bytes_, Ragged.of(decoded, np.uint8), ordered, float(scores.min()) - 10)
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
         """The best pieces of each distinct word; of equally good ones, those with the earlier start."""
         order = sorted(range(len(words)), key=words.__getitem__)
         found: list[list[int]] = [[]] * len(words)
@@ -107,12 +110,12 @@ class PieceModel:
                 end = start
             found[k] = ids[::-1]
             previous = word
-        return Ragged.of(found, np.int32)
+        return found
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Piece ids of each text; none for NULL and empty ones.  A space is put before each text."""
         texts = pa.array([f" {t}" if t else "" for t in texts.to_pylist()], pa.large_string())
-        return encode_parts(texts, _begins_word, self._encode_words)
+        return encode_parts(texts, _begins_word, self.encoder)
 
     def decode(self, ids: Ragged) -> list[str]:
         """The texts that the ids stand for, without the space put before them."""
