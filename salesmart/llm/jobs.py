@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, line_runs, near_duplicates, pieces, quality, toxicity
+from salesmart.llm import decontamination, language_model, line_runs, near_duplicates, pieces, quality, toxicity
 from salesmart.llm import token_files as token_storage
 
 
@@ -57,3 +57,19 @@ def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as ids of a SentencePiece vocabulary, with a check that decoding restores it."""
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_documents(read(spark, tables_dir, "documents"), model)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a model learnt without the seventh that is held out."""
+    documents = read(spark, tables_dir, "documents")
+    held_out = toxicity.fold(F.col("doc_id"), 7) == 2
+    model, counts = language_model.fit_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model, counts).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
