@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language_model, line_runs, near_duplicates, pieces, quality, toxicity
+from salesmart.llm import decontamination, language_model, line_runs, near_duplicates, pieces, quality, repeated_passages, toxicity
 from salesmart.llm import token_files as token_storage
+from salesmart.llm.tables import new_folder
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,7 +48,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document lies in binary token files, read back from them, and its checksum."""
-    path = token_storage.new_folder(spark, "token-files")
+    path = new_folder(spark, "token-files")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_storage.write_token_files(read(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
     return token_storage.read_token_files(spark, path)
@@ -73,3 +74,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once passages that also start earlier in the corpus are removed."""
+    return repeated_passages.drop_repeated_passages(read(spark, tables_dir, "documents"))

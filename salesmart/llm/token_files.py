@@ -8,7 +8,6 @@ corpus is the size of all earlier shards plus its place in its own.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +21,6 @@ from tokenizers import Tokenizer
 from salesmart.llm.elias_fano import EliasFano
 from salesmart.llm.parts import PARTS_BYTES, PartEncoder, Ragged, encode_parts
 from salesmart.llm.words import slices
-from salesmart.operators.lineage import shared_dir
 
 _SHARD = (
     "first_doc long, shard int, n_ids long, id_bytes int, ids binary, doc_ids array<long>, "
@@ -134,8 +132,3 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     found = shards.drop("n_ids").mapInArrow(decode, ", ".join(f"{c} long" for c in names))
     start = (F.col("start") + F.col("shard_start")).alias("start")
     return found.join(starts, ["first_doc", "shard"]).select("doc_id", start, "n_tokens", "ids_crc32")
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path below the session's shared folder that nothing else uses."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
