@@ -5,8 +5,7 @@
 2. Signatures are cut into bands.  Classes that agree in a band are compared with a few
    members of it, so a band held by n classes costs n comparisons and not their square.
 3. Classes which that leaves apart from the largest component of their band are compared
-   with all others there: by signature, in blocks of bounded size, so that only pairs which
-   may be similar enough come out.
+   with all others there, in blocks of bounded size that give out only similar pairs.
 4. Every pair is confirmed on the full shingle sets; confirmed links form the components.
 """
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.superminhash import bands, signatures
+from salesmart.llm.tables import stored
 from salesmart.llm.words import mix, shingle_sets, slices, words_of
 from salesmart.operators.components import linked_components
 from salesmart.operators.lineage import materialize
@@ -78,28 +78,73 @@ def _confirm(length: int, percent: int):
     return confirm
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+def confirmed_links(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids that are similar enough on their full shingle sets."""
-    pairs = materialize(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(documents.join(needed, "doc_id"))
     first = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(length, percent), "a long, b long"))
 
 
-def _similar_sketches(floor: float):
-    """Pairs of a block that are in different components and may be similar."""
+def _shingles(length: int):
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            elements, first = shingle_sets(words_of(batch["text"], lower=True), length)
+            owners = np.repeat(batch["doc_id"].to_numpy(), np.diff(first))
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(elements.view(np.int64))], ["doc_id", "shingle"])
+
+    return explode
+
+
+def shared_shingles(texts: DataFrame, length: int) -> DataFrame:
+    """doc_id and shared: how many of a document's shingles any other of these documents holds.
+
+    No other document can have more of them, so a document that shares too few has no links.
+    """
+    held = texts.mapInArrow(_shingles(length), "doc_id long, shingle long")
+    common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    return held.join(common, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
+
+
+def _short_sets(length: int):
+    """Each document's shingle hashes in 32 bits, sorted: exact but for rare collisions."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            elements, first = shingle_sets(words_of(batch["text"], lower=True), length)
+            short = (elements >> np.uint64(32)).astype(np.uint32)  # sorted like the 64 bits
+            sets = [short[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "elements"])
+
+    return shorten
+
+
+def _links_in_block(percent: int):
+    """Pairs of a stray class and another component's class that are similar on short sets.
+
+    A pair that agrees in several bands is looked at in the first of them only.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         side = table["stray"].to_numpy()
-        ids, labels = table["doc_id"].to_numpy(), table["label"].to_numpy()
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(len(ids), -1)
+        ids, labels, sizes, shared = (table[c].to_numpy() for c in ("doc_id", "label", "n_shingles", "shared"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(len(ids), BANDS, BAND_ROWS)
+        sets = [np.frombuffer(x, np.uint32) for x in table["elements"].to_pylist()]
+        band = table["at"][0].as_py()
         strays, others = np.flatnonzero(side), np.flatnonzero(~side)
         found = [np.empty((0, 2), np.int64)]
         for i in strays:
-            near = others[(sketch[others] == sketch[i]).mean(axis=1) >= floor]
-            near = near[labels[near] != labels[i]]
+            most = np.minimum(shared[others], shared[i])
+            near = others[(100 * most >= percent * (sizes[others] + sizes[i] - most)) & (labels[others] != labels[i])]
+            same = sketch[near] == sketch[i]
+            near = near[(same.all(axis=2).argmax(axis=1) == band) & (same.mean(axis=(1, 2)) >= percent / 100 - MARGIN)]
+            if not len(near):
+                continue
+            theirs = np.concatenate([sets[k] for k in near])
+            at = np.minimum(np.searchsorted(sets[i], theirs), len(sets[i]) - 1)
+            begin = np.cumsum([0, *(len(sets[k]) for k in near[:-1])])
+            common = np.add.reduceat((sets[i][at] == theirs).astype(np.int64), begin)
+            # One shingle of tolerance for collisions; links are confirmed on the texts.
+            near = near[100 * (common + 1) >= percent * (sizes[near] + sizes[i] - common - 1)]
             found.append(np.column_stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])]))
         pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -107,28 +152,36 @@ def _similar_sketches(floor: float):
     return compare
 
 
-def _pairs_between_components(members: DataFrame, labels: DataFrame, classes: DataFrame, floor: float) -> DataFrame:
-    """Pairs within bands that still hold several components, found by signature in blocks."""
+def _pairs_between_components(
+    members: DataFrame, labels: DataFrame, classes: DataFrame, texts: DataFrame, length: int, percent: int
+) -> DataFrame:
+    """Similar pairs within bands that still hold several components, found in blocks."""
     labelled = members.join(labels, members["doc_id"] == labels["node"], "left").select(
-        "band", "doc_id", F.coalesce("label", "doc_id").alias("label")
-    )
-    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
-    apart = sizes.groupBy("band").agg(
-        F.count("*").alias("components"), F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main")
+        "band", "at", "doc_id", F.coalesce("label", "doc_id").alias("label")
     )
-    # Bands of up to PIVOTS + 1 classes aren't complete either: pivots may coincide.
-    apart = apart.where("components > 1").select("band", "n", "main")
-    placed = labelled.join(apart, "band").join(classes.select("doc_id", "sketch"), "doc_id")
+    open_bands = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    placed = labelled.join(open_bands.where("least != most").select("band"), "band", "left_semi")
+    placed = materialize(placed)
+    texts = stored(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "open-texts")
+    able = shared_shingles(texts, length).join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    able = materialize(able.where(F.col("shared") * 100 >= F.col("n_shingles") * percent))
+    sets = texts.mapInArrow(_short_sets(length), "doc_id long, elements binary")
+    placed = placed.join(able.select("doc_id"), "doc_id")
+    placed = materialize(placed)
+    sizes = placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
+    apart = sizes.agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main"))
+    placed = placed.join(apart.where("k > 1").select("band", "n", "main"), "band")
+    placed = placed.join(able.join(sets, "doc_id"), "doc_id")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     every = F.explode(F.sequence(F.lit(0), blocks - 1))
-    common = ["band", "doc_id", "label", "sketch"]
+    common = ["band", "at", "doc_id", "label", "n_shingles", "shared", "sketch", "elements"]
     strays = placed.where("label != main").select(*common, own.alias("row"), every.alias("column"), F.lit(True).alias("stray"))
     others = placed.select(*common, every.alias("row"), own.alias("column"), F.lit(False).alias("stray"))
     return (
         strays.union(others)
         .groupBy("band", "row", "column")
-        .applyInArrow(_similar_sketches(floor), "a long, b long")
+        .applyInArrow(_links_in_block(percent), "a long, b long")
         .distinct()
     )
 
@@ -155,15 +208,16 @@ def near_duplicates(documents: DataFrame, *, length: int = 5, percent: int = 80)
     members = classes.select("doc_id", F.posexplode("bands").alias("at", "band"))
     order = F.xxhash64("doc_id", F.col("at") % PIVOTS)
     pivots = members.groupBy("band").agg(F.min_by("doc_id", order).alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(pivots, "band").select("band", "doc_id", "pivot"))
+    members = materialize(members.join(pivots, "band").select("band", "at", "doc_id", "pivot"))
     pairs = members.where("doc_id != pivot").select(
         F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")
     )
-    links = confirmed_links(pairs.distinct(), documents, length, percent)
+    texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "similar-texts")
+    links = confirmed_links(pairs.distinct(), texts, length, percent)
     labels = materialize(linked_components(links))
 
-    rest = _pairs_between_components(members.drop("pivot"), labels, classes, percent / 100 - MARGIN)
-    links = links.union(confirmed_links(rest.join(pairs, ["a", "b"], "left_anti"), documents, length, percent))
+    rest = _pairs_between_components(members.drop("pivot"), labels, classes, texts, length, percent)
+    links = links.union(confirmed_links(rest.join(pairs, ["a", "b"], "left_anti"), texts, length, percent))
     labels = linked_components(links)
 
     found = sets.join(labels, sets["class_id"] == labels["node"], "left").select(
