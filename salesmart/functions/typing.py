@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import as_column, trim_spaces
 from salesmart.schemas import DATE_COLUMNS, DECIMAL_COLUMNS, INT_COLUMNS
 
-_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def to_int(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from salesmart.functions.typing import typed_staging as _typed_staging
 from salesmart.operators.lineage import release_held, shared_dir
 from salesmart.plans import analytics, checks, incremental, ingest, marts, models, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
-from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact
+from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact, require_measures
 from salesmart.sources import tables
 from salesmart.sources.staging import read_staged, read_table
 
@@ -29,21 +29,27 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_staged(spark, tables_dir)
 
 
-def warehouse(spark: SparkSession, tables_dir: str, only: set[str] | None = None) -> Warehouse:
+def warehouse(
+    spark: SparkSession, tables_dir: str, only: set[str] | None = None, gated: bool = True
+) -> Warehouse:
     """The warehouse built in memory from the staged rows (not published)."""
-    return warehouse_of(staged(spark, tables_dir), only)
+    return warehouse_of(staged(spark, tables_dir), only, gated)
 
 
-def warehouse_of(rows: DataFrame, only: set[str] | None = None) -> Warehouse:
+def warehouse_of(rows: DataFrame, only: set[str] | None = None, gated: bool = True) -> Warehouse:
     """The warehouse built in memory from ``rows`` of staging (not published).
 
-    Caches held by earlier jobs of the session are released first.
+    Caches held by earlier jobs of the session are released first.  Reading a fact row
+    with a NULL quantity or total fails, unless ``gated`` is off for a report on them.
     """
     release_held()
-    checks.check_sale_dates(rows)
+    with_fact = only is None or "fact_sales" in only
+    if with_fact or "dim_date" in only:
+        checks.check_sale_dates(rows)
     wh = build_dimensions(rows, only)
-    if only is None or "fact_sales" in only:
-        wh.tables["fact_sales"] = build_fact(rows, wh)
+    if with_fact:
+        fact = build_fact(rows, wh)
+        wh.tables["fact_sales"] = require_measures(fact) if gated else fact
     return wh
 
 
@@ -107,7 +113,7 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.not_null_report(staged(spark, tables_dir), warehouse(spark, tables_dir))
+    return checks.not_null_report(staged(spark, tables_dir), warehouse(spark, tables_dir, gated=False))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,9 +149,21 @@ yearly_trend = _mart(marts.yearly_trend)
 store_detail = _mart(marts.store_detail)
 supplier_detail = _mart(marts.supplier_detail)
 product_quality = _mart(marts.product_quality)
-mart_product_sales = _mart(marts.mart_product_sales)
-mart_customer_sales = _mart(marts.mart_customer_sales)
-mart_time_sales = _mart(marts.mart_time_sales)
+
+
+def _published_mart(fn):
+    def build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+        rows = fn(warehouse(spark, tables_dir))
+        return pipeline.refresh_mart(spark, root or work_root(spark, fn.__name__), fn.__name__, rows)
+
+    build.__name__ = fn.__name__
+    build.__doc__ = f"Build {fn.__name__} over all staged rows, publish it in place of earlier rows and read it back."
+    return build
+
+
+mart_product_sales = _published_mart(marts.mart_product_sales)
+mart_customer_sales = _published_mart(marts.mart_customer_sales)
+mart_time_sales = _published_mart(marts.mart_time_sales)
 
 
 def conform_mart_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

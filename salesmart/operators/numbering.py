@@ -123,18 +123,18 @@ def rank_desc(
 ) -> DataFrame:
     """Add ``name`` = 1 + the number of rows with a strictly greater ``measure``; NULLs tie last.
 
-    ``measure`` must be numeric.  Ranges are taken over the negated measure, so the
-    ascending bucket order is the descending measure order; NULLs get a last bucket.
+    ``measure`` must be numeric.  Only its distinct values are ranked, each with the number
+    of its rows, and the ranks are joined back: rows that tie never meet in one task.
     """
     m = F.col(measure)
-    n = df.count()
-    non_null = df.where(m.isNotNull())
-    bucket, buckets = _range_buckets(non_null, -m, n, rows_per_bucket, samples_per_bucket)
-    tagged = df.withColumn("_bucket", F.when(m.isNull(), F.lit(buckets)).otherwise(bucket))
-    offset = _offsets(tagged, buckets + 1) if buckets > 1 else None
-    if offset is None:
-        # One range: NULL rows still rank after every non-NULL row.
-        window = Window.partitionBy(F.lit(0)).orderBy(m.desc_nulls_last())
-        return tagged.withColumn(name, F.rank().over(window).cast("long")).drop("_bucket")
-    window = Window.partitionBy("_bucket").orderBy(m.desc_nulls_last())
-    return tagged.withColumn(name, F.rank().over(window).cast("long") + offset).drop("_bucket")
+    values = df.groupBy(m.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    known = values.where("_value IS NOT NULL")
+    bucket, buckets = _range_buckets(known, -F.col("_value"), known.count(), rows_per_bucket, samples_per_bucket)
+    tagged = known.withColumn("_bucket", bucket)
+    counts = dict(tagged.groupBy("_bucket").agg(F.sum("_rows")).collect())
+    offsets = [sum(counts.get(b, 0) for b in range(k)) for k in range(buckets + 1)]
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
+    above = Window.partitionBy("_bucket").orderBy(F.desc("_value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = tagged.select("_value", (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + offset + 1).alias(name))
+    last = F.lit(offsets[-1] + 1).cast("long")
+    return df.join(ranks, m == F.col("_value"), "left").withColumn(name, F.coalesce(name, last)).drop("_value")

@@ -286,7 +286,7 @@ def store_weekday_profile(wh: Warehouse) -> DataFrame:
         "day_of_week",
         money("revenue").alias("revenue"),
         F.col("orders_count").cast("long").alias("orders_count"),
-        (money("revenue").cast("double") / money(store_total).cast("double")).alias("revenue_share"),
+        F.try_divide(money("revenue").cast("double"), money(store_total).cast("double")).alias("revenue_share"),
     )
 
 

@@ -42,12 +42,14 @@ MART_SECTIONS = {
 def conform(df: DataFrame, mart: str) -> DataFrame:
     """Coerce to the mart's declared columns, order and types.
 
-    Casts run under ANSI rules, so a value that does not fit raises instead of
-    being truncated or nulled; a NULL in a NOT NULL column raises too.
+    A value that does not fit raises instead of being truncated or nulled, whatever
+    the session's ANSI setting; a NULL in a NOT NULL column raises too.
     """
     cols = []
     for f in MARTS[mart].fields:
-        c = F.col(f.name).cast(f.dataType)
+        fitted = F.col(f.name).try_cast(f.dataType)
+        misfit = F.raise_error(F.lit(f"{mart}.{f.name} holds a value that does not fit")).cast(f.dataType)
+        c = F.when(F.col(f.name).isNotNull() & fitted.isNull(), misfit).otherwise(fitted)
         if not f.nullable:
             c = F.coalesce(c, F.raise_error(F.lit(f"{mart}.{f.name} must not be NULL")).cast(f.dataType))
         cols.append(c.alias(f.name))

@@ -438,6 +438,15 @@ def build_fact(staged: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
+def require_measures(fact: DataFrame) -> DataFrame:
+    """The fact, failing when a row with a NULL quantity or total is read."""
+    checked = {}
+    for c in ("sale_quantity", "sale_total_price"):
+        missing = F.raise_error(F.lit(f"fact_sales.{c} must not be NULL")).cast(fact.schema[c].dataType)
+        checked[c] = F.coalesce(F.col(c), missing)
+    return fact.withColumns(checked)
+
+
 def build_warehouse_tables(staged: DataFrame) -> Warehouse:
     """All ten tables; the fact is left lazy (it is as large as staging)."""
     wh = build_dimensions(staged)

@@ -45,11 +45,15 @@ WATERMARK_DELAY_DAYS = 90
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder``, oldest first, ``files_per_batch`` per micro-batch."""
+    """Parquet files landing in ``folder``, oldest first, ``files_per_batch`` per micro-batch.
+
+    Exports may arrive with any modification time, so no file is too old to be read.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .parquet(folder)
     )
 

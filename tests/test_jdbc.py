@@ -14,7 +14,7 @@ from frames import diff
 
 from salesmart import jobs
 from salesmart.plans.sales_view import sales_view
-from salesmart.sources import jdbc
+from salesmart.plans.view_query import sales_view_query
 
 WAREHOUSE_TABLES = (
     "dim_country",
@@ -32,13 +32,13 @@ WAREHOUSE_TABLES = (
 
 def test_sales_view_query_equals_spark_view(spark, data_root, scratch):
     for tables_dir in (os.path.join(data_root, "sf0.001"), os.path.join(data_root, "odd")):
-        wh = jobs.warehouse(spark, tables_dir)
+        wh = jobs.warehouse(spark, tables_dir, gated=False)
         con = duckdb.connect()
         out = os.path.join(scratch, os.path.basename(tables_dir))
         for name in WAREHOUSE_TABLES:
             path = os.path.join(out, name)
             wh[name].write.parquet(path)
             con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
-        expected = con.sql(jdbc.SALES_VIEW_QUERY).df()
+        expected = con.sql(sales_view_query()).df()
         actual = sales_view(wh).toPandas()
         assert diff(actual, expected) is None, tables_dir

@@ -49,12 +49,17 @@ def test_sales_view_matches_reference(spark, built, sf01):
 
 def test_odd_tables_match_reference(spark, data_root):
     odd = os.path.join(data_root, "odd")
-    wh = jobs.warehouse(spark, odd)
+    wh = jobs.warehouse(spark, odd, gated=False)
     con = duck(odd)
     for name in TABLES:
         assert diff(wh[name].toPandas(), con.sql(warehouse_sql.select_table_sql(name)).df()) is None, name
 
 
+def test_fact_with_missing_measures_is_refused(spark, data_root):
+    with pytest.raises(Exception, match="fact_sales.sale_(quantity|total_price) must not be NULL"):
+        jobs.fact_sales(spark, os.path.join(data_root, "odd")).toPandas()
+
+
 def test_typed_staging_matches_reference(spark, sf01):
     expected = duck(sf01).sql(warehouse_sql.TYPED_STAGING_SQL).df()
     assert diff(jobs.typed_staging(spark, sf01).toPandas(), expected) is None
