@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import Words, mix, run_hashes, run_starts, slices, words_of
 
 SEED_WORDS = 3
-#: Repetitions of the walk and sampled coordinates of each.  At the largest distance allowed
-#: a coordinate agrees with a chance of about 0.4, so that all 24 fail once in 60 pairs; a
-#: copy has many windows' worth of chances and common copies have far fewer edits.
+#: Repetitions of the walk and sampled coordinates of each.  At the largest distance allowed,
+#: at least one repetition agrees for 99.9 % of random items of 15 words and 99.5 % of 60.
 WALKS, COORDINATES = 24, 2
 #: Benchmark items that are compared in one pass over the documents.
 ITEMS_PER_PASS = 50_000
