@@ -7,8 +7,10 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from salesmart import jobs
 from salesmart.functions.typing import to_date_mdy, to_decimal, to_int
 from salesmart.operators.numbering import rank_desc
+from salesmart.plans.incremental import load_new_files, warehouse_at
 from salesmart.plans.marts import conform
 from salesmart.schemas import EXPORT_COLUMNS, MARTS
 from salesmart.sources.csv_files import IngestError, csv_ingest
@@ -59,6 +61,25 @@ def test_streams_read_files_older_than_those_before(spark, scratch):
     assert sorted(r["n"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
+def test_sales_that_resolve_through_a_later_file_are_added(spark, sf001, scratch):
+    staged = spark.read.parquet(os.path.join(sf001, "staged_sales.parquet"))
+    first, second = [r[0] for r in staged.groupBy("src_file").count().orderBy("src_file").limit(2).select("src_file").collect()]
+    store = "flagship@pethall.example"
+    # Made up: the first file never names the store's country.
+    blank = (F.col("src_file") == first) & (F.col("store_email") == store)
+    rows = staged.where(F.col("src_file").isin(first, second)).withColumn(
+        "store_country", F.when(~blank, F.col("store_country"))
+    )
+    full = {r["fact_sk"] for r in jobs.warehouse_of(rows)["fact_sales"].select("fact_sk").collect()}
+    waiting = {r["row_id"] for r in rows.where(blank).select("row_id").collect()} & full
+    load_new_files(spark, rows.where(F.col("src_file") == first), scratch)
+    before = [r["fact_sk"] for r in warehouse_at(spark, scratch)["fact_sales"].select("fact_sk").collect()]
+    assert waiting and not waiting & set(before)
+    load_new_files(spark, rows, scratch)
+    after = [r["fact_sk"] for r in warehouse_at(spark, scratch)["fact_sales"].select("fact_sk").collect()]
+    assert sorted(after) == sorted(full)
+
+
 def test_ranks_equal_a_plain_window_with_ties_and_nulls(spark):
     df = spark.range(3000).select("id", F.when(F.col("id") % 11 > 0, F.col("id") * 7919 % 40).alias("m"))
     df.createOrReplaceTempView("measured")
