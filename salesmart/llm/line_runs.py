@@ -3,9 +3,12 @@
 Each document is a sequence of line ids (hashes of its lines with a word).  Prefix doubling
 names the runs of 1, 2, 4, ... lines that start at each line; since a name is a hash of
 content, it is comparable over the whole corpus without ranking all suffixes anew in every
-step.  Suffixes whose first lines, up to ``min_words`` words, have the same name form an
-interval of the suffix array with that common prefix.  All but the earliest member of an
-interval are later copies, and overlapping copies join into maximal repeated runs.
+step.  Suffixes that begin with lines of the same name form an interval of the suffix array
+with that common prefix.  All but the earliest member of an interval are later copies, and
+overlapping copies join into maximal repeated runs.
+
+Prefixes are named if they hold ``min_words`` words and would not without their first or
+without their last line.  Any longer run is covered by such prefixes up to both of its ends.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ def line_sequences(documents: DataFrame) -> DataFrame:
 
 
 def named_prefixes(lines: DataFrame, min_words: int) -> DataFrame:
-    """Each suffix with a name for its shortest prefix that holds ``min_words`` words.
+    """Each suffix with names for its prefixes that just hold ``min_words`` words.
 
+    These are the shortest one and those that would hold fewer words without their first line.
     Returns doc_id, line and last (first and last line of the prefix) and name.  A suffix
     with fewer words has no such prefix and is left out.
     """
@@ -45,8 +49,15 @@ def named_prefixes(lines: DataFrame, min_words: int) -> DataFrame:
     )
     # Every line has a word, so the words before it grow from line to line and the lines
     # that begin within the next min_words words are the prefix.
-    within = Window.partitionBy("doc_id").orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
-    named = placed.withColumn("length", F.count("*").over(within)).withColumn("run0", F.col("id"))
+    order = Window.partitionBy("doc_id").orderBy("before")
+    within = order.rangeBetween(Window.currentRow, min_words - 1)
+    named = placed.withColumn("shortest", F.count("*").over(within)).withColumn("run0", F.col("id"))
+    # Without its first line, a prefix holds fewer words as long as it ends before the next
+    # suffix's shortest one, or anywhere if that suffix has too few words.
+    next_before = F.lead("before").over(order)
+    next_is_short = (F.col("total") - next_before < min_words).cast("int")
+    longest = F.greatest("shortest", F.lead("shortest").over(order) + next_is_short)
+    named = named.withColumn("longest", longest)
     levels = range(min_words.bit_length())
     for k in levels[1:]:
         half = F.col(f"run{k - 1}")
@@ -59,6 +70,7 @@ def named_prefixes(lines: DataFrame, min_words: int) -> DataFrame:
         F.array(*(F.lag(f"run{k}", (1 << k) - 1).over(order) for k in levels)).alias("tails"),
     )
     heads = named.filter(F.col("total") - F.col("before") >= min_words)
+    heads = heads.withColumn("length", F.explode(F.sequence("shortest", "longest")))
     level = reduce(lambda c, k: F.when(F.col("length") >= (1 << k), k).otherwise(c), levels, F.lit(0))
     heads = heads.select(
         "doc_id", "line", "at", "length", level.alias("level"), F.array(*(f"run{k}" for k in levels)).alias("heads")

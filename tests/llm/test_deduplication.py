@@ -46,7 +46,7 @@ def test_signatures_estimate_similarity_for_small_and_large_sets():
         assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.05
 
 
-def test_line_runs_leave_only_their_first_copy(documents, texts):
+def test_maximal_line_runs_leave_only_their_first_copy(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
         if texts[i] is None:
@@ -56,12 +56,9 @@ def test_line_runs_leave_only_their_first_copy(documents, texts):
         held = [(k, len(split(line))) for k, line in enumerate(lines) if split(line)]
         gone = set()
         for a in range(len(held)):
-            total, b = 0, a
-            while b < len(held) and total < 50:
-                total, b = total + held[b][1], b + 1
-            if total >= 50:
+            for b in range(a + 1, len(held) + 1):
                 run = tuple(lines[k] for k, _ in held[a:b])
-                if run in seen:
+                if run in seen and sum(n for _, n in held[a:b]) >= 50:
                     gone.update(range(held[a][0], held[b - 1][0] + 1))
                 seen.add(run)
         expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
@@ -70,6 +67,17 @@ def test_line_runs_leave_only_their_first_copy(documents, texts):
     assert sum(found[i] != texts[i] for i in texts) > 5
 
 
+def test_copied_line_runs_go_up_to_their_last_line(spark):
+    # Invented lines, named by their number of words; only the copies' own lines stay.
+    def text(*lines: str | int) -> str:
+        return "\n".join(n if isinstance(n, str) else " ".join(f"n{n}w{k}" for k in range(n)) for n in lines)
+
+    rows = [(1, text(60, 30, 7, 8, 45)), (2, text(60, 30)), (3, text("own", 30, 7, 8, 45, "end")), (4, text(30, 7, 8))]
+    rows += [(5, text(60, 30, 7, "new", 8, 45)), (6, text(7, 8, 45, 60, 30, 7))]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "", 3: "own\nend", 4: rows[3][1], 5: "new", 6: ""}
+
+
 def test_passages_of_twenty_words_leave_only_their_first_copy(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
