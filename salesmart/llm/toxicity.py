@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mix, slices, words_of
+from salesmart.llm.words import Words, mix, slices, words_of
 
 #: Lengths in bytes of the word beginnings that may carry evidence.
 PREFIXES = (4, 5, 6)
 #: Bits of the table that tells at once that most words carry no evidence.
 _FILTER_BITS = 22
+#: Sets of 64 bits that tell a word's contexts apart; three contexts share bits in all sets once in 10,000 words.
+MARKS = ("marks0", "marks1", "marks2")
 
 
 @dataclass
@@ -194,36 +196,68 @@ class ToxicityModel:
         return scores, spans
 
 
+def _contexts(tokens: Words) -> np.ndarray:
+    """A hash of the words before and after each token in its text."""
+    before, after = np.zeros((2, len(tokens.hashes)), np.uint64)
+    before[1:], after[:-1] = tokens.hashes[:-1], tokens.hashes[1:]
+    some = tokens.counts > 0
+    before[tokens.first[:-1][some]] = after[tokens.first[1:][some] - 1] = 0
+    return mix(before + np.uint64(3) * after)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and other documents that hold each hashed word or word beginning."""
+    """Toxic and other documents that hold each hashed word or word beginning.
+
+    The context of its first occurrence in each toxic document sets a bit in every one of
+    the word's ``MARKS``.
+    """
     for batch in slices(batches):
         tokens = _tokens(batch["text"])
         toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(bool)
-        hashes = [
-            np.unique(np.concatenate([tokens.hashes[a:b], tokens.prefixes[:, a:b].ravel()]))
-            for a, b in zip(tokens.first, tokens.first[1:], strict=False)
-        ]
+        contexts = _contexts(tokens)
+        hashes, first_contexts = [], [np.empty(0, np.uint64)]
+        for a, b, bad in zip(tokens.first, tokens.first[1:], toxic, strict=False):
+            held = np.concatenate([tokens.hashes[a:b], tokens.prefixes[:, a:b].ravel()])
+            if bad and b > a:
+                held, at = np.unique(held, return_index=True)
+                first_contexts.append(contexts[a + at % (b - a)])
+            else:
+                held = np.unique(held)
+            hashes.append(held)
         document = np.repeat(toxic, [len(x) for x in hashes])
         words, at = np.unique(np.concatenate(hashes), return_inverse=True)
         counts = np.bincount(at, document, len(words)).astype(np.int64), np.bincount(at, minlength=len(words))
-        columns = [words.view(np.int64), counts[0], counts[1] - counts[0]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "toxic", "other"])
+        marks = np.zeros((len(MARKS), len(words)), np.uint64)
+        for k, row in enumerate(marks):
+            bits = np.concatenate(first_contexts) >> np.uint64(6 * k) & np.uint64(63)
+            np.bitwise_or.at(row, at[document], np.uint64(1) << bits)
+        columns = [words.view(np.int64), counts[0], counts[1] - counts[0], *marks.view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "toxic", "other", *MARKS])
+
 
+def build_lexicon(labelled: DataFrame, *, min_contexts: int, max_entries: int) -> Lexicon:
+    """The words whose odds of lying in toxic documents are the highest, from all labelled rows.
 
-def build_lexicon(labelled: DataFrame, *, min_documents: int, max_entries: int) -> Lexicon:
-    """The words whose odds of lying in toxic documents are the highest, from all labelled rows."""
-    totals = labelled.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
-    toxic, n = totals["toxic"] or 0, totals["n"]
-    odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (n - toxic + 1))
+    ``labelled`` has text, digest (a hash of the text) and toxic.  Copies of one toxic document,
+    edited or not, make all of its rare words look toxic; what is toxic by itself turns up in
+    different places.  So a word counts once for each context that it has in toxic documents.
+    """
+    texts = dict(labelled.groupBy("toxic").agg(F.countDistinct("digest")).collect())
+    # The number of bits set tells the number of contexts, until all of them are.
+    bits = F.greatest(*(F.bit_count(c) for c in MARKS))
+    contexts = F.when(bits < 64, F.least("toxic", F.round(-64 * F.log(1 - bits / 64)))).otherwise(F.col("toxic"))
+    toxic, other = (F.log((F.col(c) + 0.5) / (texts.get(k, 0) + 1)) for c, k in (("contexts", 1), ("other", 0)))
     found = (
         labelled.select("text", "toxic")
-        .mapInArrow(_count_words, "word long, toxic long, other long")
+        .mapInArrow(_count_words, "word long, toxic long, other long, " + ", ".join(f"{c} long" for c in MARKS))
         .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= min_documents) & (F.col("word") != 0))
-        .select("word", odds.alias("odds"), "toxic")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), *(F.bit_or(c).alias(c) for c in MARKS))
+        .where((F.col("toxic") >= min_contexts) & (F.col("word") != 0))
+        .select("word", "other", contexts.alias("contexts"))
+        .where(F.col("contexts") >= min_contexts)
+        .select("word", (toxic - other).alias("odds"), "contexts")
         .where("odds > 3")
-        .orderBy(F.desc("toxic"), "word")
+        .orderBy(F.desc("contexts"), "word")
         .limit(max_entries)
         .toPandas()
     )
@@ -232,58 +266,40 @@ def build_lexicon(labelled: DataFrame, *, min_documents: int, max_entries: int)
     return Lexicon(hashes[order], found["odds"].to_numpy(float)[order])
 
 
-def _in_many_contexts(lexicon: Lexicon, hashes: np.ndarray, context: np.ndarray) -> Lexicon:
-    """Without the entries that mostly occur between the same two words.
-
-    Copies of one toxic document make all of its rare words look toxic; what is toxic by
-    itself turns up in different places.
-    """
-    held = np.column_stack([hashes.ravel(), np.repeat(context.view(np.uint64), hashes.shape[1])])
-    held = held[lexicon.evidence(held[:, 0]) > 0]
-    pairs, counts = np.unique(held, axis=0, return_counts=True)
-    words, at = np.unique(pairs[:, 0], return_inverse=True)
-    most = np.zeros(len(words), np.int64)
-    np.maximum.at(most, at, counts)
-    total = np.bincount(at, counts, len(words))
-    keep = np.isin(lexicon.hashes, words[(most <= 0.4 * total) & (total >= 3)])
-    return Lexicon(lexicon.hashes[keep], lexicon.odds[keep])
-
-
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    min_documents: int = 3,
+    min_contexts: int = 3,
     max_entries: int = 50_000,
     max_sample: int = 4_000,
 ) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and their ``labels`` (doc_id, toxic 0 or 1).
 
-    Evidence is counted over all labelled documents and the ``max_entries`` most frequent
-    words with enough of it are kept.  The field's few weights are fitted on at most
-    ``max_sample`` toxic and as many other documents, chosen by a hash of their id; words
-    that occur in one context only there lose their evidence.
+    Evidence is counted over all labelled documents.  Of the words with enough of it, in
+    ``min_contexts`` contexts or more, the ``max_entries`` with the most contexts are kept.
+    Only the field's few weights are fitted on a sample: at most ``max_sample`` toxic and as
+    many other documents, chosen by a hash of their id.
     Rows with a NULL label or id are ignored.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     documents = documents.select("doc_id", "text")
-    lexicon = build_lexicon(documents.join(labels, "doc_id"), min_documents=min_documents, max_entries=max_entries)
+    labelled = documents.withColumn("digest", F.xxhash64("text")).join(labels, "doc_id")
+    lexicon = build_lexicon(labelled, min_contexts=min_contexts, max_entries=max_entries)
     kinds = [labels.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id")).limit(max_sample) for k in (0, 1)]
     sample = F.broadcast(kinds[0].union(kinds[1]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found, tokens, at = find_evidence(batch["text"], lexicon)
-            around = np.concatenate([[0], tokens.hashes, [0]]).astype(np.uint64)
-            context = mix(around[at] + np.uint64(3) * around[at + 2])
             cut = pa.array(found.first.astype(np.int32))
-            listed = [found.place, context.view(np.int64), *np.vstack([tokens.hashes, tokens.prefixes])[:, at].view(np.int64)]
+            listed = [found.place, *np.vstack([tokens.hashes, tokens.prefixes])[:, at].view(np.int64)]
             columns = [pa.ListArray.from_arrays(cut, pa.array(x)) for x in listed]
             fixed = [batch["toxic"].cast(pa.int64()), pa.array(found.length)]
-            yield pa.RecordBatch.from_arrays([*fixed, *columns], ["toxic", "length", "place", "context", *features])
+            yield pa.RecordBatch.from_arrays([*fixed, *columns], ["toxic", "length", "place", *features])
 
     features = [f"feature{k}" for k in range(1 + len(PREFIXES))]
-    schema = "toxic long, length long, " + ", ".join(f"{c} array<long>" for c in ("place", "context", *features))
+    schema = "toxic long, length long, " + ", ".join(f"{c} array<long>" for c in ("place", *features))
     rows = documents.join(sample, "doc_id").select("text", "toxic").mapInArrow(extract, schema).toArrow()
     if not rows.num_rows:
         return ToxicityModel(lexicon, Field(np.array([-5.0, -2.0, *[0.5] * len(features)])), np.array([-5.0, 1.0]))
@@ -292,12 +308,8 @@ def fit_toxicity(
         return rows[column].combine_chunks().flatten().to_numpy()
 
     hashes = np.column_stack([flat(c) for c in features]).view(np.uint64)
-    lexicon = _in_many_contexts(lexicon, hashes, flat("context"))
-    odds = lexicon.evidence(hashes)
-    some = odds.any(axis=1)
-    document = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["place"]).to_numpy())[some]
-    first = np.searchsorted(document, np.arange(rows.num_rows + 1))
-    found = Evidence(first, flat("place")[some], odds[some], rows["length"].to_numpy())
+    first = np.concatenate([[0], np.cumsum(pc.list_value_length(rows["place"]).to_numpy())])
+    found = Evidence(first, flat("place"), lexicon.evidence(hashes), rows["length"].to_numpy())
     toxic = rows["toxic"].to_numpy() == 1
     field = fit_field(found, toxic)
     return ToxicityModel(lexicon, field, _fit_scale(_sums(field, found)[0], toxic))

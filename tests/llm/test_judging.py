@@ -88,6 +88,24 @@ def test_toxicity_is_learnt_from_document_labels(spark, no_documents):
     assert score_toxicity(no_documents, fit_toxicity(no_documents, labels)).collect() == []
 
 
+def test_copies_of_a_toxic_document_leave_its_toxic_words_known(spark):
+    # Invented words stand for an insult and for harmless words that only the copies hold.
+    rng = random.Random(3)
+    harmless = [f"harmless{i}" for i in range(20)]
+    copy = " ".join([*rng.choices(NAMES, k=40), "vileword", *harmless])
+    rows = [(i, copy, 1) for i in range(300)]
+    for i in range(300, 1300):
+        words = rng.choices(NAMES, k=60)
+        if i % 10 == 0:
+            words[rng.randrange(60)] = "vileword"
+        rows.append((i, " ".join(words), int(i % 10 == 0)))
+    rows.append((1300, " ".join([*rng.choices(NAMES, k=40), *harmless]), 0))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.where("doc_id < 1000").select("doc_id", "toxic"))
+    scored = {r.doc_id: r.score >= 0.7 for r in score_toxicity(table, model).collect()}
+    assert scored == {i: bool(toxic) for i, _, toxic in rows}
+
+
 def test_language_model_beats_word_counts_on_new_texts(spark, documents, texts, no_documents):
     # Two invented languages, one with few words, that never mix.
     def text(i: int) -> str:
