@@ -25,10 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the runs of lines that repeat earlier ones."""
-    cleaned = line_runs.drop_repeated_lines(docs)
-    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    return rest.join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, without the runs of lines that repeat earlier ones.
+
+    Rows of one doc_id are told apart by their text.  Rows without a doc_id stay as they are.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    named = docs.where("doc_id IS NOT NULL").withColumn("key", key)
+    cleaned = line_runs.drop_repeated_lines(named.select(F.col("key").alias("doc_id"), "text"))
+    cleaned = cleaned.select(F.col("doc_id").alias("key"), "text")
+    rest = named.drop("text", "n_chars").dropDuplicates(["key"])
+    found = rest.join(cleaned, "key").withColumn("n_chars", F.length("text").cast("long"))
+    return found.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import corpus_pipeline
 import numpy as np
 from salesmart.llm.line_runs import drop_repeated_lines
 from salesmart.llm.near_duplicates import near_duplicates
@@ -78,6 +79,15 @@ def test_copied_line_runs_go_up_to_their_last_line(spark):
     assert found == {1: rows[0][1], 2: "", 3: "own\nend", 4: rows[3][1], 5: "new", 6: ""}
 
 
+def test_line_stage_keeps_rows_without_an_id_and_all_texts_of_one_id(spark):
+    # Invented texts; the last row's second line repeats the first row's.
+    run = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, run), (2, "one text"), (2, "another text"), (2, None), (None, run), (None, run), (3, f"own\n{run}")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([*rows[:-1], (3, "own")], key=str)
+
+
 def test_passages_of_twenty_words_leave_only_their_first_copy(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
