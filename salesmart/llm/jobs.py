@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language_model, line_runs, near_duplicates, pieces, quality, repeated_passages, toxicity
+from salesmart.llm import decontamination, language_model, line_runs, merkle, near_duplicates, pieces, quality
+from salesmart.llm import repeated_passages, rule_ensemble, toxicity, whitening
 from salesmart.llm import token_files as token_storage
 from salesmart.llm.tables import new_folder
 
@@ -79,3 +81,59 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps once passages that also start earlier in the corpus are removed."""
     return repeated_passages.drop_repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a Merkle tree per language, and whether a tampered text shows in the root.
+
+    The tampering, tried on the third of all documents that a checksum of their id picks, only
+    lower-cases the letters A to Z.
+    """
+    letters = string.ascii_uppercase
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    lowered = [F.translate("text", letters, letters.lower()) if c == "text" else F.col(c) for c in fields]
+    tampered = F.when(toxicity.fold(F.col("doc_id"), 3) == 0, merkle.row_digest(lowered))
+    manifest = merkle.build_manifest(
+        read(spark, tables_dir, "documents"),
+        key="doc_id",
+        group="lang",
+        digest=merkle.row_digest([F.col(c) for c in fields]),
+        changed=tampered,
+    )
+    return merkle.fold_rows(manifest).select(
+        F.col("key").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        "proof_sha256",
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's place along the eight strongest components, in standard deviations.
+
+    ``deviation`` is NULL where it passes 64 bits; ``exact_deviation`` holds it for any table.
+    """
+    found = whitening.whiten(read(spark, tables_dir, "embeddings"), components=8, scale=1024, offset=100_000)
+    return found.select(
+        "vec_id",
+        "component",
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        "explained",
+        "identity_error",
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, by rules learnt without the fifth that is held out."""
+    documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = toxicity.fold(F.col("doc_id"), 5) == 0
+    model = rule_ensemble.fit_rules(documents.where(~held_out), labels.where(~held_out), "quality")
+    return rule_ensemble.score_rules(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
