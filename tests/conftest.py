@@ -9,14 +9,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-STORED_TABLES = ("staged_sales", "csv_records", "prior_countries", "prior_customers")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -53,13 +50,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="salesmart-test-", dir="/tmp")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the stored tables of ``tables_dir`` as views."""
-    con = duckdb.connect()
-    for t in STORED_TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con

@@ -1,13 +1,27 @@
-"""Order-insensitive comparison of query results with reference results."""
+"""Reference results from DuckDB, and their comparison with query results in any order."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+import duckdb
 import pandas as pd
 
+STORED_TABLES = ("staged_sales", "csv_records", "prior_countries", "prior_customers")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the stored tables of ``tables_dir`` as views."""
+    con = duckdb.connect()
+    for t in STORED_TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
+    return con
+
 
 def canonical(v):
     """One comparable form per value: numbers as normalised decimals, dates as ISO text."""

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duck
-from frames import diff
+from frames import diff, duck
 from pyspark.sql import functions as F
 
 from salesmart import jobs

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from conftest import duck
+from frames import duck
 
 from salesmart import jobs
 from salesmart.plans import analytics, analytics_sql
