@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text whose distinct parts are found together.
 PARTS_BYTES = 8 << 20
+#: Parts that are given to an encoder at once; what it returns takes far more room than the ids in it.
+CALL_PARTS = 4096
 #: Bytes of parts and codes that an encoder remembers.
 KNOWN_BYTES = 24 << 20
 
@@ -59,7 +61,8 @@ class PartEncoder:
         if self.held > KNOWN_BYTES:
             self.known, self.held = {}, 0
         new = [p for p in parts if p not in self.known]
-        ids = [array(self.typecode, x).tobytes() for x in self.encode(new)]
+        calls = (new[k : k + CALL_PARTS] for k in range(0, len(new), CALL_PARTS))
+        ids = [array(self.typecode, x).tobytes() for call in calls for x in self.encode(call)]
         self.known.update(zip(new, ids, strict=True))
         self.held += sum(map(len, new)) + sum(map(len, ids))
         found = [self.known[p] for p in parts]
