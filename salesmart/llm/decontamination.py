@@ -25,6 +25,8 @@ SEED_WORDS = 3
 #: Repetitions of the walk and sampled coordinates of each.  At the largest distance allowed,
 #: at least one repetition agrees for 99.9 % of random items of 15 words and 99.5 % of 60.
 WALKS, COORDINATES = 24, 2
+#: Windows that are embedded at once.
+WINDOWS = 20_000
 #: Benchmark items that are compared in one pass over the documents.
 ITEMS_PER_PASS = 50_000
 
@@ -95,12 +97,14 @@ def _matches(words: Words, items: Items, max_edits: float) -> list[tuple[int, in
     text = np.searchsorted(words.first, place, "right") - 1
     begin = np.maximum(place - (seed - items.words.first[item]), words.first[text])
     windows = np.unique(np.column_stack([text, item, begin]), axis=0)
-    text, item, begin = windows.T
-    end = np.minimum(begin + items.lengths[item], words.first[text + 1])
-    walks = embed(words.hashes, begin, end, items.lengths[item], item)
-    near = (walks == items.walks[item]).all(axis=2).any(axis=1)
+    near = [np.empty((0, 3), np.int64)]
+    for k in range(0, len(windows), WINDOWS):
+        text, item, begin = windows[k : k + WINDOWS].T
+        end = np.minimum(begin + items.lengths[item], words.first[text + 1])
+        walks = embed(words.hashes, begin, end, items.lengths[item], item)
+        near.append(windows[k : k + WINDOWS][(walks == items.walks[item]).all(axis=2).any(axis=1)])
     best: dict[tuple[int, int], int] = {}
-    for t, i, b in windows[near]:
+    for t, i, b in np.concatenate(near):
         allowed = int(allowed_edits(items.lengths[i], max_edits))
         if best.get((t, i)) == 0:
             continue

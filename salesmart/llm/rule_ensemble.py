@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import stored
+from salesmart.llm.tables import bounded_sample, stored
 from salesmart.llm.words import slices, words_of
 
 #: What is measured of each text.  Shares are of its bytes other than white space, or of its words.
@@ -161,7 +161,7 @@ def fit_rules(
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
+    sample = bounded_sample(known, "doc_id", max_sample)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
     rows = stored(with_statistics(labelled, "label").coalesce(8), "labelled-statistics")
     kinds = [r.label for r in rows.select("label").distinct().collect()]

@@ -18,7 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from salesmart.llm.tables import bounded_sample
 from salesmart.llm.words import Words, mix, slices, words_of
 
 #: Lengths in bytes of the word beginnings that may carry evidence.
@@ -145,15 +147,19 @@ def fit_field(found: Evidence, toxic: np.ndarray, steps: int = 120) -> Field:
     stays, enters = (labelled & follows).sum(), (labelled & ~follows).sum()
     observed = np.concatenate([[enters, stays], found.odds[labelled].sum(axis=0)])
 
-    def likelihood(weights: np.ndarray) -> float:
-        value = observed @ weights - Field(weights).marginals(found)[1].sum()
-        return value / max(1, len(toxic)) - 0.001 * (weights[2:] ** 2).sum()
+    def likelihood(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean likelihood with a small penalty, and its slope along the evidence's weights."""
+        chance, log_partition = Field(weights).marginals(found)
+        value = (observed @ weights - log_partition.sum()) / max(1, len(toxic))
+        slope = (observed[2:] - chance @ found.odds) / max(1, len(toxic))
+        return value - 0.001 * (weights[2:] ** 2).sum(), slope - 0.002 * weights[2:]
 
     weights = np.array([-5.0, -2.0, *[0.5] * found.odds.shape[1]])
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for t in range(1, steps + 1):
-        here = likelihood(weights)
-        slope = np.array([(likelihood(weights + 1e-4 * e) - here) / 1e-4 for e in np.eye(len(weights))])
+        here, slope = likelihood(weights)
+        moves = [(likelihood(weights + 1e-4 * e)[0] - here) / 1e-4 for e in np.eye(len(weights))[:2]]
+        slope = np.concatenate([moves, slope])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights + 0.1 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
     return Field(weights)
@@ -272,19 +278,22 @@ def fit_toxicity(
     *,
     min_contexts: int = 3,
     max_entries: int = 50_000,
+    max_labelled: int = 500_000,
     max_sample: int = 4_000,
 ) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and their ``labels`` (doc_id, toxic 0 or 1).
 
-    Evidence is counted over all labelled documents.  Of the words with enough of it, in
-    ``min_contexts`` contexts or more, the ``max_entries`` with the most contexts are kept.
+    Evidence is counted over all labelled documents, or over ``max_labelled`` of them, whose
+    ids alone are broadcast.  Of the words with enough of it, in ``min_contexts`` contexts or
+    more, the ``max_entries`` with the most contexts are kept.
     Only the field's few weights are fitted on a sample: at most ``max_sample`` toxic and as
     many other documents, chosen by a hash of their id.
     Rows with a NULL label or id are ignored.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = bounded_sample(labels, "doc_id", max_labelled)
     documents = documents.select("doc_id", "text")
-    labelled = documents.withColumn("digest", F.xxhash64("text")).join(labels, "doc_id")
+    labelled = documents.withColumn("digest", F.xxhash64("text")).join(F.broadcast(labels), "doc_id")
     lexicon = build_lexicon(labelled, min_contexts=min_contexts, max_entries=max_entries)
     kinds = [labels.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id")).limit(max_sample) for k in (0, 1)]
     sample = F.broadcast(kinds[0].union(kinds[1]))
@@ -334,6 +343,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
 
 
+def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Every row of ``documents`` as it is, with its score in the column ``score``."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.append_column("score", pa.array(model.score(batch["text"])[0]))
+
+    documents = documents.drop("score")
+    return documents.mapInArrow(rate, T.StructType([*documents.schema.fields, T.StructField("score", T.DoubleType())]))
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The document's part of the corpus, 0 to ``folds`` - 1, from a checksum of its id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -82,8 +82,9 @@ def test_copied_line_runs_go_up_to_their_last_line(spark):
 def test_line_stage_keeps_rows_without_an_id_and_all_texts_of_one_id(spark):
     # Invented texts; the last row's second line repeats the first row's.
     run = " ".join(f"w{k}" for k in range(60))
-    rows = [(1, run), (2, "one text"), (2, "another text"), (2, None), (None, run), (None, run), (3, f"own\n{run}")]
-    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    rows = [(1, run), (2, "one text"), (2, "another text"), (2, None), (2, " "), (None, run), (None, run), (3, f"own\n{run}")]
+    table = [(i, t, len(t or "")) for i, t in [*rows, (4, run)]]
+    docs = spark.createDataFrame(table, "doc_id long, text string, n_chars long")
     found = [(r.doc_id, r.text) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()]
     assert sorted(found, key=str) == sorted([*rows[:-1], (3, "own")], key=str)
 

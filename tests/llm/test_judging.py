@@ -11,7 +11,7 @@ from salesmart.llm.decontamination import find_leaks
 from salesmart.llm.language_model import fit_language_model, score_documents
 from salesmart.llm.quality import quality_rules
 from salesmart.llm.tool_calls import link_tool_calls
-from salesmart.llm.toxicity import fit_toxicity, score_toxicity
+from salesmart.llm.toxicity import fit_toxicity, score_toxicity, with_toxicity
 
 NAMES = [f"term{i}" for i in range(400)]
 
@@ -82,6 +82,9 @@ def test_toxicity_is_learnt_from_document_labels(spark, no_documents):
     scored = {r.doc_id: r for r in score_toxicity(table.select("doc_id", "text"), model).collect()}
     right = sum((scored[i].score >= 0.7) == bool(toxic) for i, _, toxic in rows[800:])
     assert right >= 0.97 * 400
+    # Each row keeps its columns and is judged by its own text, whatever its id.
+    twice = spark.createDataFrame([(None, rows[804][1], 5), (7, rows[805][1], 6), (7, rows[804][1], None)], "doc_id long, text string, score int")
+    assert sorted((r.doc_id is None, r.score >= 0.7) for r in with_toxicity(twice, model).collect()) == [(False, False), (False, True), (True, True)]
     text = rows[804][1].encode()
     spans = {text[s.start : s.end].decode().lower() for s in scored[804].toxic_spans}
     assert spans and spans <= {"vileword", "badword", "nastyterm"}
