@@ -16,25 +16,30 @@ from salesmart.llm import decontamination, line_runs, near_duplicates, pieces, t
 from salesmart.llm.tables import stored
 
 
+#: A character of a word.
+WORD = "[^\\x20\\x09-\\x0D]"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a model learnt from the stored labels gives less than 0.7."""
+    """Documents that a model learnt from the stored labels gives less than 0.7, each row by its own text."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.fit_toxicity(docs, labels)
-    rejected = toxicity.score_toxicity(docs, model).where("score >= 0.7").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.with_toxicity(docs, model).where("score < 0.7").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the runs of lines that repeat earlier ones.
+    """Documents without the runs of lines that repeat earlier ones.
 
-    Rows of one doc_id are told apart by their text.  Rows without a doc_id stay as they are.
+    A document that loses all its words that way is a copy and goes.  Rows of one doc_id are
+    told apart by their text.  Rows without a doc_id stay as they are.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("digest"))
     named = docs.where("doc_id IS NOT NULL").withColumn("key", key)
     cleaned = line_runs.drop_repeated_lines(named.select(F.col("key").alias("doc_id"), "text"))
     cleaned = cleaned.select(F.col("doc_id").alias("key"), "text")
-    rest = named.drop("text", "n_chars").dropDuplicates(["key"])
-    found = rest.join(cleaned, "key").withColumn("n_chars", F.length("text").cast("long"))
+    rest = named.withColumn("had_words", F.col("text").rlike(WORD)).drop("text", "n_chars").dropDuplicates(["key"])
+    found = rest.join(cleaned, "key").where(~F.coalesce("had_words", F.lit(False)) | F.col("text").rlike(WORD))
+    found = found.withColumn("n_chars", F.length("text").cast("long"))
     return found.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
