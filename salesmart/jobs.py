@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
 from salesmart.operators.lineage import release_held, shared_dir
-from salesmart.plans import analytics, checks, incremental, ingest, marts, models, pipeline, profiling
+from salesmart.plans import analytics, arrivals, checks, history, incremental, ingest, marts, models, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact, require_measures
 from salesmart.sources import tables
@@ -212,6 +212,7 @@ approx_revenue_quantiles = _mart(analytics.approx_revenue_quantiles)
 approx_top_products = _mart(analytics.approx_top_products)
 store_revenue_forecast = _mart(analytics.store_revenue_forecast)
 category_trend_fit = _mart(analytics.category_trend_fit)
+products_bought_together = _mart(analytics.products_bought_together)
 
 
 def calendar_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,6 +238,7 @@ customer_attribute_drift = _profile(profiling.customer_attribute_drift)
 duplicate_product_members = _profile(profiling.duplicate_product_members)
 approx_customers_per_country = _profile(profiling.approx_customers_per_country)
 customer_identity_components = _profile(profiling.customer_identity_components)
+customer_history = _profile(history.customer_history)
 
 
 # Ingest of raw export records
@@ -248,6 +250,20 @@ def csv_quarantine_ingest(spark: SparkSession, tables_dir: str, root: str | None
     return ingest.quarantine_ingest(spark, records, root or work_root(spark, "record_ingest"))
 
 
+def new_files_to_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """A warehouse and marts over all staged rows, then brought up to date with the raw CSV records.
+
+    Returns rows and revenue of every mart section before and after.
+    """
+    root = root or work_root(spark, "arrivals")
+    arrivals.stage_rows(spark, read_staged(spark, tables_dir, with_load_info=True), root)
+    arrivals.update_marts(spark, root)
+    before = arrivals.marts_version(spark, root)
+    arrivals.stage_records(spark, read_table(spark, tables_dir, "csv_records"), root)
+    arrivals.update_marts(spark, root)
+    return arrivals.section_changes(spark, root, before)
+
+
 # Merges into existing dimensions
 
 

@@ -442,3 +442,35 @@ def category_trend_fit(wh: Warehouse) -> DataFrame:
             "r_squared"
         ),
     )
+
+
+#: Products of one basket that a task pairs with all others of it.
+BASKET_PART = 1_000
+
+
+def products_bought_together(wh: Warehouse) -> DataFrame:
+    """Pairs of products that customers buy on one day, and how much more often than chance.
+
+    A basket is what one customer buys on one date.  ``lift`` compares the baskets that hold both
+    products with what their separate shares of all baskets would give.  A large basket is
+    split: each part of its products meets all of them in a task of its own.
+    """
+    products = sized(wh["dim_product"].select("product_sk", "source_product_id"), wh.rows.get("dim_product"))
+    sold = wh["fact_sales"].select("customer_sk", "date_sk", "product_sk").join(products, "product_sk")
+    items = sold.select("customer_sk", "date_sk", F.col("source_product_id").alias("product")).distinct().transform(hold)
+    held = items.groupBy("product").agg(F.count("*").alias("baskets")).transform(hold)
+    baskets = items.select("customer_sk", "date_sk").distinct().count()
+
+    basket = ["customer_sk", "date_sk"]
+    parts = F.ceil(F.count("*").over(Window.partitionBy(*basket)) / BASKET_PART).cast("int")
+    split = items.withColumn("parts", parts)
+    own = split.select(*basket, F.col("product").alias("product_a"), F.pmod(F.hash("product"), "parts").alias("part"))
+    every = split.select(*basket, F.col("product").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = own.join(every, [*basket, "part"]).where("product_a < product_b")
+    both = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("baskets_both"))
+    for side in ("a", "b"):
+        counts = held.select(F.col("product").alias(f"product_{side}"), F.col("baskets").alias(f"baskets_{side}"))
+        both = both.join(counts, f"product_{side}")
+    chance = F.col("baskets_a") * F.col("baskets_b")
+    lift = (F.col("baskets_both") * baskets).cast("double") / chance.cast("double")
+    return both.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))

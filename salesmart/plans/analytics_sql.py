@@ -245,3 +245,22 @@ FROM line l JOIN points p USING (product_category)
 GROUP BY l.product_category, l.n, l.sy, l.sx, l.b, l.y_min, l.y_max
 """
 )
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    WAREHOUSE_CTES
+    + """,
+items AS (
+  SELECT DISTINCT f.customer_sk, f.date_sk, p.source_product_id AS product
+  FROM fact_sales f JOIN dim_product p USING (product_sk)
+),
+held AS (SELECT product, count(*) AS baskets FROM items GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets_both
+  FROM items a JOIN items b USING (customer_sk, date_sk) WHERE a.product < b.product GROUP BY ALL
+)
+SELECT product_a, product_b, baskets_both, a.baskets AS baskets_a, b.baskets AS baskets_b,
+       CAST(baskets_both * (SELECT count(DISTINCT (customer_sk, date_sk)) FROM items) AS DOUBLE)
+         / CAST(a.baskets * b.baskets AS DOUBLE) AS lift
+FROM pairs JOIN held a ON a.product = product_a JOIN held b ON b.product = product_b
+"""
+)

@@ -65,21 +65,44 @@ def _section(df: DataFrame, name: str, mart: str) -> DataFrame:
     return conform(df, mart)
 
 
-def _entity_totals(fact: DataFrame, keys: list[str], with_units: bool = False) -> DataFrame:
-    aggs = [F.sum("sale_total_price").alias("revenue_sum"), F.count(F.lit(1)).alias("orders_count")]
-    if with_units:
-        aggs.append(F.sum("sale_quantity").cast("long").alias("units_sold"))
-    return fact.groupBy(*keys).agg(*aggs)
+#: What the marts need to know of the fact: sums and counts for each of these keys.
+TOTALS = {
+    "products": ("product_sk",),
+    "customers": ("customer_sk",),
+    "dates": ("date_sk",),
+    "stores": ("store_sk",),
+    "supplied_products": ("supplier_sk", "product_sk"),
+}
+
+
+def fact_totals(fact: DataFrame, name: str) -> DataFrame:
+    """revenue_sum, orders_count and units_sold of the fact rows of each key of ``TOTALS[name]``."""
+    return fact.groupBy(*TOTALS[name]).agg(
+        F.sum("sale_total_price").alias("revenue_sum"),
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("sale_quantity").cast("long").alias("units_sold"),
+    )
+
+
+def merged_totals(stored: DataFrame, more: DataFrame, name: str) -> DataFrame:
+    """Both totals added up, in the types of ``stored``."""
+    kinds = {f.name: f.dataType for f in stored.schema.fields}
+    both = stored.unionByName(more).groupBy(*TOTALS[name])
+    return both.agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in ("revenue_sum", "orders_count", "units_sold")])
+
+
+def totals(wh: Warehouse, name: str) -> DataFrame:
+    """The totals stored with the warehouse, or those of its fact."""
+    return wh.totals[name] if name in wh.totals else fact_totals(wh["fact_sales"], name)
 
 
 def product_totals(wh: Warehouse) -> DataFrame:
     """Per sold product: units, revenue and fact rows, with its name, category, rating and reviews."""
-    totals = _entity_totals(wh["fact_sales"], ["product_sk"], with_units=True)
-    return totals.join(sized(product_names(wh), wh.rows.get("dim_product")), "product_sk").transform(hold)
+    return totals(wh, "products").join(sized(product_names(wh), wh.rows.get("dim_product")), "product_sk").transform(hold)
 
 
-def product_detail(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
-    t = product_totals(wh) if totals is None else totals
+def product_detail(wh: Warehouse, named: DataFrame | None = None) -> DataFrame:
+    t = product_totals(wh) if named is None else named
     ranked = rank_desc(t, "units_sold", "rank_by_units")
     out = ranked.select(
         "product_sk",
@@ -94,8 +117,8 @@ def product_detail(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
     return _section(out, "product_detail", "mart_product_sales")
 
 
-def category_revenue(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
-    t = product_totals(wh) if totals is None else totals
+def category_revenue(wh: Warehouse, named: DataFrame | None = None) -> DataFrame:
+    t = product_totals(wh) if named is None else named
     out = t.groupBy("product_category").agg(money(F.sum("revenue_sum")).alias("revenue"))
     return _section(out, "category_revenue", "mart_product_sales")
 
@@ -105,8 +128,8 @@ def mart_product_sales(wh: Warehouse) -> DataFrame:
     return product_detail(wh, t).unionByName(category_revenue(wh, t))
 
 
-def product_quality(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
-    t = product_totals(wh) if totals is None else totals
+def product_quality(wh: Warehouse, named: DataFrame | None = None) -> DataFrame:
+    t = product_totals(wh) if named is None else named
     ranked = rank_desc(rank_desc(t, "product_rating", "rank_by_rating"), "reviews_count", "rank_by_reviews")
     out = ranked.select(
         "product_sk",
@@ -123,12 +146,11 @@ def product_quality(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame
 
 def customer_totals(wh: Warehouse) -> DataFrame:
     """Per customer with sales: revenue sum and fact rows, with email and country name."""
-    totals = _entity_totals(wh["fact_sales"], ["customer_sk"])
-    return totals.join(sized(customer_names(wh), wh.rows.get("dim_customer")), "customer_sk").transform(hold)
+    return totals(wh, "customers").join(sized(customer_names(wh), wh.rows.get("dim_customer")), "customer_sk").transform(hold)
 
 
-def customer_detail(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
-    t = customer_totals(wh) if totals is None else totals
+def customer_detail(wh: Warehouse, named: DataFrame | None = None) -> DataFrame:
+    t = customer_totals(wh) if named is None else named
     t = t.withColumn("total_revenue", money("revenue_sum"))
     ranked = rank_desc(t, "total_revenue", "rank_by_revenue")
     out = ranked.select(
@@ -143,9 +165,9 @@ def customer_detail(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame
     return _section(out, "customer_detail", "mart_customer_sales")
 
 
-def country_distribution(wh: Warehouse, totals: DataFrame | None = None) -> DataFrame:
+def country_distribution(wh: Warehouse, named: DataFrame | None = None) -> DataFrame:
     """Each customer has one country (its first row's), so distinct customers are customer rows."""
-    t = customer_totals(wh) if totals is None else totals
+    t = customer_totals(wh) if named is None else named
     out = t.groupBy("customer_country").agg(
         F.count(F.lit(1)).alias("customers_in_country"),
         money(F.sum("revenue_sum")).alias("total_revenue"),
@@ -160,8 +182,7 @@ def mart_customer_sales(wh: Warehouse) -> DataFrame:
 
 def time_totals(wh: Warehouse) -> DataFrame:
     """Revenue sum and fact rows per (year, month) and per year, in one grouping-sets aggregate."""
-    per_day = _entity_totals(wh["fact_sales"], ["date_sk"])
-    dated = per_day.join(wh.lookup("dim_date"), "date_sk")
+    dated = totals(wh, "dates").join(wh.lookup("dim_date"), "date_sk")
     return dated.groupingSets(
         [["year_num", "month_num"], ["year_num"]],
         "year_num",
@@ -200,8 +221,7 @@ def mart_time_sales(wh: Warehouse) -> DataFrame:
 
 
 def store_detail(wh: Warehouse) -> DataFrame:
-    totals = _entity_totals(wh["fact_sales"], ["store_sk"])
-    t = totals.join(sized(store_names(wh), wh.rows.get("dim_store")), "store_sk")
+    t = totals(wh, "stores").join(sized(store_names(wh), wh.rows.get("dim_store")), "store_sk")
     t = t.withColumn("revenue", money("revenue_sum")).transform(hold)
     ranked = rank_desc(t, "revenue", "rank_by_revenue")
     out = ranked.select(
@@ -219,9 +239,8 @@ def store_detail(wh: Warehouse) -> DataFrame:
 
 def supplier_detail(wh: Warehouse) -> DataFrame:
     """Mean list price over fact rows: per (supplier, product) counts carry the weights."""
-    per_pair = _entity_totals(wh["fact_sales"], ["supplier_sk", "product_sk"])
     price = sized(wh["dim_product"].select("product_sk", "list_price"), wh.rows.get("dim_product"))
-    weighted = per_pair.join(price, "product_sk").groupBy("supplier_sk").agg(
+    weighted = totals(wh, "supplied_products").join(price, "product_sk").groupBy("supplier_sk").agg(
         F.sum("revenue_sum").alias("revenue_sum"),
         F.sum("orders_count").alias("orders_count"),
         F.sum(F.col("list_price") * F.col("orders_count")).alias("price_sum"),

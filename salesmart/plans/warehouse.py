@@ -55,9 +55,13 @@ PRODUCT_KEY = (
 
 @dataclass
 class Warehouse:
-    """Built warehouse tables with the row counts known from building them."""
+    """Built warehouse tables with the row counts known from building them.
+
+    ``totals`` holds stored sums and counts of the fact, by the names of :data:`marts.TOTALS`.
+    """
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    totals: dict[str, DataFrame] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     cached: list[DataFrame] = field(default_factory=list)
 

@@ -136,9 +136,11 @@ def append_batch(
     return publish(spark, root, tables, version=version)
 
 
-def read_appended(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
-    """All committed batches of an append-only table as one DataFrame, or None before the first batch."""
-    versions = committed_batches(spark, root, name)
+def read_appended(
+    spark: SparkSession, root: str, name: str, schema=None, batches: Sequence[str] | None = None
+) -> DataFrame | None:
+    """All committed batches of an append-only table (or ``batches``) as one DataFrame, or None without any."""
+    versions = committed_batches(spark, root, name) if batches is None else batches
     if not versions:
         return None
     paths = [table_path(root, name, v) for v in versions]

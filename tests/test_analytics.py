@@ -25,6 +25,7 @@ WAREHOUSE_QUERIES = {
     "store_monthly_revenue": analytics_sql.STORE_MONTHLY_REVENUE_SQL,
     "store_weekday_profile": analytics_sql.STORE_WEEKDAY_PROFILE_SQL,
     "revenue_cube": analytics_sql.REVENUE_CUBE_SQL,
+    "products_bought_together": analytics_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
 }
 
 PROFILE_QUERIES = {
