@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.parallel import run_all
@@ -146,3 +146,45 @@ def read_appended(
     paths = [table_path(root, name, v) for v in versions]
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*paths)
+
+
+def part_name(name: str, part: int) -> str:
+    """How a commit names one part of a table that is replaced part by part."""
+    return f"{name}/part={part}"
+
+
+def write_parts(df: DataFrame, root: str, name: str, version: str, part: Column) -> None:
+    """Write some parts of a table; rows of one file name stay together."""
+    df.withColumn("part", part).repartition("part", "src_file").write.partitionBy("part").parquet(
+        table_path(root, name, version)
+    )
+
+
+def read_version(spark: SparkSession, root: str, name: str, version: str, schema: str) -> DataFrame:
+    """What :func:`write_parts` wrote for one version, whether it holds rows or not."""
+    return spark.read.schema(f"{schema}, part int").parquet(table_path(root, name, version)).drop("part")
+
+
+def read_parts(spark: SparkSession, root: str, name: str, schema, as_of: str | None = None) -> DataFrame | None:
+    """The newest committed version of every part (no newer than ``as_of``), or None before the first.
+
+    Both version and part are folders, so only the current ones are read.
+    """
+    commits = committed_versions(spark, root)
+    if commits is None:
+        return None
+    commits = commits.where(F.col("table_name").startswith(f"{name}/part="))
+    if as_of is not None:
+        commits = commits.where(F.col("version") <= as_of)
+    current = commits.groupBy("table_name").agg(F.max("version").alias("version"))
+    by_version: dict[str, list[int]] = {}
+    for row in current.collect():
+        by_version.setdefault(row.version, []).append(int(row.table_name.rpartition("=")[2]))
+    if not by_version:
+        return None
+    found = None
+    for version, parts in sorted(by_version.items()):
+        rows = spark.read.schema(f"{schema}, part int").parquet(table_path(root, name, version))
+        rows = rows.where(F.col("part").isin(parts)).drop("part")
+        found = rows if found is None else found.unionByName(rows)
+    return found
