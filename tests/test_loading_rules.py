@@ -46,6 +46,23 @@ def test_a_quote_that_never_closes_fails_the_ingest(spark, scratch):
         csv_ingest(spark, os.path.join(scratch, "bad"))
 
 
+@pytest.mark.parametrize("column", [1, 20, 49])
+@pytest.mark.parametrize("opened", [2, 3])
+def test_several_open_quotes_do_not_cancel_out(spark, scratch, opened, column):
+    # Deliberately broken: some records open a quote that they don't close.
+    values = list(FIELDS.values())
+    open_quote = ",".join([*values[:column], f'"{values[column]}', *values[column + 1 :]])
+    quoted = ",".join([*values[:column], '"a ""b"", c\nd"', *values[column + 1 :]])
+    for name, broken in (("good", quoted), ("bad", open_quote)):
+        os.makedirs(folder := os.path.join(scratch, name))
+        with open(os.path.join(folder, "a.csv"), "w") as out:
+            out.write("\n".join([",".join(EXPORT_COLUMNS), *[",".join(values), broken] * opened]) + "\n")
+    found = csv_ingest(spark, os.path.join(scratch, "good"))
+    assert [r[column + 1] for r in found.orderBy("row_id").collect()] == [values[column], 'a "b", c\nd'] * opened
+    with pytest.raises(Exception, match="quote never closes|FAILED_READ_FILE|MALFORMED"):
+        csv_ingest(spark, os.path.join(scratch, "bad")).count()
+
+
 def test_streams_read_files_older_than_those_before(spark, scratch):
     folder, checkpoint, out = (os.path.join(scratch, x) for x in ("in", "checkpoint", "out"))
     seen = spark.range(0).toDF("n")
