@@ -169,15 +169,20 @@ def _pairs_between_components(
     placed = placed.join(able.select("doc_id"), "doc_id")
     placed = materialize(placed)
     sizes = placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
-    apart = sizes.agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main"))
-    placed = placed.join(apart.where("k > 1").select("band", "n", "main"), "band")
+    apart = sizes.agg(
+        F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("strays"), F.max_by("label", F.struct("n", "label")).alias("main")
+    )
+    placed = placed.join(apart.where("strays > 0"), "band")
     placed = placed.join(able.join(sets, "doc_id"), "doc_id")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+    # A band's rows are copied once per block of the other side: few strays cost few copies.
+    rows, columns = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("strays", "n"))
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), blocks).cast("int") for blocks in (rows, columns))
+    every_row, every_column = (F.explode(F.sequence(F.lit(0), blocks - 1)) for blocks in (rows, columns))
     common = ["band", "at", "doc_id", "label", "n_shingles", "shared", "sketch", "elements"]
-    strays = placed.where("label != main").select(*common, own.alias("row"), every.alias("column"), F.lit(True).alias("stray"))
-    others = placed.select(*common, every.alias("row"), own.alias("column"), F.lit(False).alias("stray"))
+    strays = placed.where("label != main").select(
+        *common, own_row.alias("row"), every_column.alias("column"), F.lit(True).alias("stray")
+    )
+    others = placed.select(*common, every_row.alias("row"), own_column.alias("column"), F.lit(False).alias("stray"))
     return (
         strays.union(others)
         .groupBy("band", "row", "column")

@@ -9,6 +9,7 @@ each round, however long the chain is.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,39 +28,110 @@ _TYPES = {
     "array": list,
     "null": type(None),
 }
+#: Keywords of a JSON schema that say nothing about which values are valid.
+_REMARKS = {
+    "$comment", "$defs", "$id", "$schema", "default", "definitions", "deprecated",
+    "description", "examples", "format", "readOnly", "title", "writeOnly",
+}
+#: Keywords that hold or not for one value alone; each applies to values of one type only.
+_LIMITS = {
+    "const": (object, lambda v, x: canonical_json(v) == canonical_json(x)),
+    "enum": (object, lambda v, x: canonical_json(v) in map(canonical_json, x)),
+    "minimum": ((int, float), lambda v, x: v >= x),
+    "maximum": ((int, float), lambda v, x: v <= x),
+    "exclusiveMinimum": ((int, float), lambda v, x: v > x),
+    "exclusiveMaximum": ((int, float), lambda v, x: v < x),
+    "minLength": (str, lambda v, x: len(v) >= x),
+    "maxLength": (str, lambda v, x: len(v) <= x),
+    "pattern": (str, lambda v, x: re.search(x, v)),
+    "minItems": (list, lambda v, x: len(v) >= x),
+    "maxItems": (list, lambda v, x: len(v) <= x),
+    "uniqueItems": (list, lambda v, x: not x or len(set(map(canonical_json, v))) == len(v)),
+    "minProperties": (dict, lambda v, x: len(v) >= x),
+    "maxProperties": (dict, lambda v, x: len(v) <= x),
+}
+#: Keywords that ask how many schemas of a list a value fits.
+_CHOICES = {"allOf": lambda fits: all(fits), "anyOf": lambda fits: any(fits), "oneOf": lambda fits: sum(fits) == 1}
+_PARTS = {"$ref", "additionalProperties", "items", "not", "properties", "required", "type"}
+
+
+class SchemaError(ValueError):
+    """A schema that can't be applied."""
+
+
+def _plain(value):
+    """The value with whole numbers as integers, so that 1 and 1.0 are the same."""
+    if isinstance(value, float) and value.is_integer() and abs(value) < 1e21:
+        return int(value)
+    if isinstance(value, list):
+        return [_plain(x) for x in value]
+    return {k: _plain(x) for k, x in value.items()} if isinstance(value, dict) else value
+
+
+def _escape_surrogates(text: str) -> str:
+    """Half characters, which JSON can name but UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def canonical_json(value) -> str:
-    """One spelling for equal values: sorted keys, no spaces, characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """One spelling for equal values: sorted keys, no spaces, whole numbers without a point, characters as they are."""
+    text = json.dumps(_plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _escape_surrogates(text)
+
+
+def _is_type(value, kind: str) -> bool:
+    if kind not in _TYPES:
+        raise SchemaError(f"tool schema has the unknown type {kind}")
+    return isinstance(value, _TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))
+
 
+def _referred(root, reference: str):
+    """The part of a schema that a reference such as #/$defs/name means."""
+    if not reference.startswith("#"):
+        raise SchemaError("tool schema refers to another document")
+    for step in reference[1:].split("/")[1:]:
+        root = root[step.replace("~1", "/").replace("~0", "~")]
+    return root
 
-def schema_fault(value, schema: dict, at: str = "arguments") -> str | None:
+
+def schema_fault(value, schema, at: str = "arguments", root=None) -> str | None:
     """The first way in which ``value`` breaks a JSON schema, or None.
 
-    Knows type, enum, properties, required, additionalProperties (true or false) and items.
+    Raises SchemaError for a keyword that is not among those above, so that no rule is passed over.
     """
+    root = schema if root is None else root
+    if isinstance(schema, bool):
+        return None if schema else f"{at} is not allowed"
+    if unknown := sorted(set(schema) - _REMARKS - _PARTS - set(_LIMITS) - set(_CHOICES)):
+        raise SchemaError(f"tool schema has the unknown keyword {unknown[0]}")
+    if "$ref" in schema and (fault := schema_fault(value, _referred(root, schema["$ref"]), at, root)):
+        return fault
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
-    fits = [isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds]
-    if kinds and not any(fits):
+    if kinds and not any([_is_type(value, kind) for kind in kinds]):
         return f"{at} is not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{at} is not an allowed value"
+    for keyword, (kind, holds) in _LIMITS.items():
+        applies = isinstance(value, kind) and (kind is object or not isinstance(value, bool))
+        if keyword in schema and applies and not holds(value, schema[keyword]):
+            return f"{at} breaks {keyword}"
+    for keyword, enough in _CHOICES.items():
+        if keyword in schema and not enough([schema_fault(value, x, at, root) is None for x in schema[keyword]]):
+            return f"{at} breaks {keyword}"
+    if "not" in schema and schema_fault(value, schema["not"], at, root) is None:
+        return f"{at} breaks not"
     if isinstance(value, dict):
-        properties = schema.get("properties", {})
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name} is missing"
+        properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in sorted(value):
-            if name in properties:
-                if fault := schema_fault(value[name], properties[name], f"{at}.{name}"):
-                    return fault
-            elif schema.get("additionalProperties") is False:
+            if name not in properties and others is False:
                 return f"{at}.{name} is not known"
+            if fault := schema_fault(value[name], properties.get(name, others), f"{at}.{name}", root):
+                return fault
     if isinstance(value, list) and "items" in schema:
         for i, item in enumerate(value):
-            if fault := schema_fault(item, schema["items"], f"{at}[{i}]"):
+            if fault := schema_fault(item, schema["items"], f"{at}[{i}]", root):
                 return fault
     return None
 
@@ -70,12 +142,20 @@ _schema = lru_cache(maxsize=1024)(json.loads)
 def _format(call_id, name, arguments, schema, result) -> tuple[str | None, str | None]:
     """What is wrong with a call, and the call with its result as canonical JSON."""
     try:
-        parsed = json.loads(arguments or "")
+        parsed = _plain(json.loads(arguments or ""))
         text = {k: canonical_json(v) for k, v in (("arguments", parsed), ("id", call_id), ("name", name), ("result", result))}
     except (ValueError, RecursionError):
         return "arguments are not JSON", None
     record = "{" + ",".join(f'"{k}":{v}' for k, v in text.items()) + "}"
-    return ("tool is not known" if schema is None else schema_fault(parsed, _schema(schema))), record
+    if schema is None:
+        return "tool is not known", record
+    try:
+        fault = schema_fault(parsed, _schema(schema))
+    except SchemaError as error:
+        fault = str(error)
+    except (ValueError, TypeError, AttributeError, LookupError, re.error, RecursionError):
+        fault = "tool schema is not valid"
+    return fault and _escape_surrogates(fault), record
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
@@ -113,7 +193,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     Returns conv_id, call_id, depth, fault and record.  Sorting a conversation by depth puts
     every call after what it needs.  ``record`` is canonical JSON with the keys arguments,
     id, name and result.  ``fault`` says what is wrong: no id, no call, no result, a circle,
-    arguments that are no JSON or break the schema, an unknown tool; NULL if nothing is.
+    arguments that are no JSON or break the schema, an unknown tool, a schema that is not valid
+    or has keywords unknown here; NULL if nothing is.
     Calls that repeat an id give one row, as do results; the least text by order is taken.
     """
     calls = calls.select("conv_id", "call_id", "parent_id", "name", "arguments")

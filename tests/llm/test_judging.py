@@ -7,10 +7,10 @@ import math
 import random
 from collections import Counter
 
-from salesmart.llm.decontamination import find_leaks
+from salesmart.llm.decontamination import allowed_edits, find_leaks
 from salesmart.llm.language_model import fit_language_model, score_documents
-from salesmart.llm.quality import quality_rules
-from salesmart.llm.tool_calls import link_tool_calls
+from salesmart.llm.quality import quality_rules, without_frequent_lines
+from salesmart.llm.tool_calls import canonical_json, link_tool_calls
 from salesmart.llm.toxicity import fit_toxicity, score_toxicity, with_toxicity
 
 NAMES = [f"term{i}" for i in range(400)]
@@ -44,6 +44,17 @@ def test_documents_of_boilerplate_are_depleted(spark):
     assert {r.doc_id for r in found if not r.kept} == set(range(5))
 
 
+def test_frequent_lines_are_taken_out_of_their_host_alone(spark):
+    # Invented pages; host h repeats a line, in two spellings, that host g holds once.
+    rows = [(i, f"Read more here\n\nstory {i} of\n read  more here", "h", i) for i in range(30)]
+    rows += [(30, "Read more here\nstory", "g", 0), (31, None, "h", 0), (None, "Read more here", "h", 0), (1, "", None, 0)]
+    found = without_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string, source string, h long"))
+    assert found.columns == ["doc_id", "text", "source", "h"]
+    wanted = [(i, f"\nstory {i} of", "h", i) for i in range(30)]
+    wanted += [rows[30], rows[31], (None, "", "h", 0), rows[33]]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, wanted))
+
+
 def test_edited_benchmark_items_are_found(spark, no_documents):
     # Invented items; documents 0-59 hold one with up to 15 % of its words changed.
     rng = random.Random(4)
@@ -67,6 +78,39 @@ def test_edited_benchmark_items_are_found(spark, no_documents):
     assert find_leaks(no_documents, benchmark).collect() == []
 
 
+def test_items_of_any_length_are_found_with_as_many_edits_as_allowed(spark):
+    # Invented items; each document holds one, edited as often as its length allows.
+    rng = random.Random(6)
+    names = [f"term{i}" for i in range(3000)]
+    items, rows = [], []
+    for length in (2, 4, 6, 7, 12, 60, 61, 200, 600):
+        for _ in range(10):
+            item = rng.choices(names, k=length)
+            copy = item.copy()
+            for _ in range(int(allowed_edits(length, 0.2))):
+                at = rng.randrange(len(copy))
+                copy[at : at + 1] = rng.choice([[], ["new"], [copy[at], "more"]])
+            rows.append((len(items), " ".join([*rng.choices(names, k=50), *copy, *rng.choices(names, k=50)])))
+            items.append((len(items), " ".join(item)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    hits = Counter(r.item_words for r in found if r.doc_id == r.item_id)
+    assert len(hits) == 9 and min(hits.values()) >= 9
+    split_items = [text.split() for _, text in items]
+    for r in found:
+        assert r.edits == plain_distance(split_items[r.item_id], rows[r.doc_id][1].split())
+
+
+def plain_distance(item: list[str], text: list[str]) -> int:
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        new = [i]
+        for k, other in enumerate(text, 1):
+            new.append(min(row[k] + 1, new[-1] + 1, row[k - 1] + (word != other)))
+        row = new
+    return min(row)
+
+
 def test_toxicity_is_learnt_from_document_labels(spark, no_documents):
     # Invented words stand for insults.
     rng = random.Random(9)
@@ -156,3 +200,47 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (4, "e"): "arguments.n is not of type integer",
         (9, "z"): "result has no call",
     }
+
+
+def test_any_arguments_and_schemas_give_a_fault_and_no_crash(spark):
+    # Made-up arguments and tool schemas, with the fault that each pair must give.
+    schema = {
+        "$defs": {"id": {"type": "string", "pattern": "^[a-z]+$"}},
+        "properties": {
+            "n": {"type": "integer", "minimum": 1},
+            "id": {"$ref": "#/$defs/id"},
+            "one": {"enum": [1]},
+            "any": {"anyOf": [{"type": "null"}, {"const": "x"}]},
+        },
+        "additionalProperties": {"type": "boolean"},
+    }
+    cases = [
+        ('{"n":2.0,"id":"a","one":1.0,"any":null,"more":true}', schema, None),
+        ('{"n":0}', schema, "arguments.n breaks minimum"),
+        ('{"id":"A1"}', schema, "arguments.id breaks pattern"),
+        ('{"one":true}', schema, "arguments.one breaks enum"),
+        ('{"any":"y"}', schema, "arguments.any breaks anyOf"),
+        ('{"more":1}', schema, "arguments.more is not of type boolean"),
+        ('{"\\ud800":"\\udfff"}', schema, "arguments.\\ud800 is not of type boolean"),
+        ("{}", True, None),
+        ("{}", False, "arguments is not allowed"),
+        ("{}", 5, "tool schema is not valid"),
+        ("{}", {"type": "date"}, "tool schema has the unknown type date"),
+        ("{}", {"dependentRequired": {}}, "tool schema has the unknown keyword dependentRequired"),
+        ("{}", {"$ref": "#"}, "tool schema is not valid"),
+        ("{}", {"$ref": "#/$defs/none"}, "tool schema is not valid"),
+    ]
+    calls = [(1, f"c{i}", None, f"tool{i}", arguments) for i, (arguments, _, _) in enumerate(cases)]
+    tools = [(f"tool{i}", json.dumps(schema)) for i, (_, schema, _) in enumerate(cases)]
+    calls.append((1, f"c{len(cases)}", None, "broken", "{}"))
+    tools.append(("broken", "{not json"))
+    types = "conv_id long, call_id string, parent_id string, name string, arguments string"
+    results = spark.createDataFrame([(1, c[1], "ok") for c in calls], "conv_id long, call_id string, content string")
+    calls, tools = spark.createDataFrame(calls, types), spark.createDataFrame(tools, "name string, schema string")
+    found = {r.call_id: r for r in link_tool_calls(calls, results, tools).collect()}
+    wanted = [*(fault for _, _, fault in cases), "tool schema is not valid"]
+    assert [found[f"c{i}"].fault for i in range(len(wanted))] == wanted
+    assert '"\\ud800":"\\udfff"' in found["c6"].record
+    assert canonical_json({"b": 1.0, "a": [-0.0, 1.5]}) == '{"a":[0,1.5],"b":1}'
+    none = link_tool_calls(calls.limit(0), results.limit(0), tools.limit(0))
+    assert none.collect() == []
