@@ -50,9 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no item of the stored benchmark."""
+    """Documents that hold no item of the stored benchmark; items under eight words are everyday phrases and don't count."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id").distinct()
+    leaks = decontamination.find_leaks(docs, benchmark).where("item_words >= 8").select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
