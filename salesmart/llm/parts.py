@@ -47,18 +47,18 @@ class Ragged:
 
 
 class PartEncoder:
-    """Encodes distinct parts and remembers what it has encoded, up to KNOWN_BYTES.
+    """Encodes distinct parts and remembers what it has encoded, up to ``known_bytes``.
 
     ``encode`` turns a list of strings into one list of ids for each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], typecode: str):
-        self.encode, self.typecode = encode, typecode
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], typecode: str, known_bytes: int = KNOWN_BYTES):
+        self.encode, self.typecode, self.known_bytes = encode, typecode, known_bytes
         self.known: dict[str, bytes] = {}
         self.held = 0
 
     def __call__(self, parts: list[str]) -> Ragged:
-        if self.held > KNOWN_BYTES:
+        if self.held > self.known_bytes:
             self.known, self.held = {}, 0
         new = [p for p in parts if p not in self.known]
         calls = (new[k : k + CALL_PARTS] for k in range(0, len(new), CALL_PARTS))

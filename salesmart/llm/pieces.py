@@ -18,11 +18,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.parts import PARTS_BYTES, PartEncoder, Ragged, encode_parts
+from salesmart.llm.parts import PartEncoder, Ragged, encode_parts
 from salesmart.llm.words import slices
 
 #: Stands for a space in the pieces of a model.
 MARK = "▁"
+#: Bytes of text that are encoded together, and of words and ids that are remembered.  In memory
+#: remembered words take about ten times as much.
+SLICE_BYTES, KNOWN_BYTES = 4 << 20, 12 << 20
 _SPACE = 0x20
 
 
@@ -43,7 +46,7 @@ class PieceModel:
     unknown: float
 
     def __post_init__(self):
-        self.encoder = PartEncoder(self._encode_words, "i")
+        self.encoder = PartEncoder(self._encode_words, "i", KNOWN_BYTES)
 
     @staticmethod
     def load(path: str, *, as_stored: bool = False) -> PieceModel:
@@ -132,7 +135,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=PARTS_BYTES):
+        for batch in slices(batches, size=SLICE_BYTES):
             ids = model.encode(batch["text"])
             same = [a == b for a, b in zip(model.decode(ids), batch["text"].to_pylist(), strict=True)]
             listed = pa.ListArray.from_arrays(pa.array(ids.first.astype(np.int32)), pa.array(ids.values))
