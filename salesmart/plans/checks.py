@@ -117,7 +117,9 @@ def cast_failure_counts(staged: DataFrame) -> DataFrame:
         ).alias("r")
     )
     return stacked.select(
-        "r.column_name", F.col("r.non_blank").cast("long"), F.col("r.failed").cast("long")
+        "r.column_name",
+        F.col("r.non_blank").cast("long").alias("non_blank"),
+        F.col("r.failed").cast("long").alias("failed"),
     )
 
 

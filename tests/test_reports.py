@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.plans import checks
+from salesmart.plans import checks, marts
 from salesmart.plans.warehouse import WAREHOUSE, WAREHOUSE_ORDER, Warehouse
 from salesmart.sources.staging import read_staged
 
@@ -87,3 +88,21 @@ def test_row_counts_revenue_and_lost_sales(spark, sf001, stored, faulty, plain):
     assert set(lost) == {r.row_id for r in rows} - kept
     undated = {r.row_id for r in rows if not (r.sale_date or "").strip()}
     assert {i for i, reason in lost.items() if reason == "blank_sale_date"} == undated
+
+
+def test_mart_counts(stored):
+    built = {name: df.select("section").toPandas()["section"] for name, df in marts.build_all_marts(stored).items()}
+    frames = marts.build_all_marts(stored)
+    assert {r.mart: r.rows for r in checks.mart_row_counts(frames).collect()} == {n: len(s) for n, s in built.items()}
+    both = [*built["mart_product_sales"], *built["mart_customer_sales"]]
+    assert [(r.section, r.rows) for r in checks.mart_section_counts(frames).collect()] == sorted(Counter(both).items())
+
+
+def test_cast_failures(spark, sf001):
+    # Planted: an impossible date, a price that is no number and a blank one.
+    staged = read_staged(spark, sf001).limit(20)
+    clean = {r.column_name: (r.non_blank, r.failed) for r in checks.cast_failure_counts(staged).collect()}
+    bad = staged.limit(1).withColumns({"sale_date": F.lit("2/30/2021"), "product_price": F.lit("cheap"), "sale_total_price": F.lit(" ")})
+    found = {r.column_name: (r.non_blank, r.failed) for r in checks.cast_failure_counts(bad).collect()}
+    assert clean["product_price"] == (20, 0)
+    assert (found["sale_date"], found["product_price"], found["sale_total_price"]) == ((1, 1), (1, 1), (0, 0))
