@@ -1,7 +1,7 @@
 """Structured Streaming over arriving export files.
 
 Export files land in a folder; a file stream (one micro-batch per group of
-files, oldest first) feeds a handler that writes each batch's results to
+files, oldest first, as many as memory bears, so that a backlog takes few batches) feeds a handler that writes each batch's results to
 folders named by the batch id.  The stream's checkpoint records which files
 each batch holds and which batches completed, so after a stop (or a crash) the
 restarted query replays an unfinished batch with the same files and the same
@@ -44,14 +44,18 @@ from salesmart.schemas import EXPORT_COLUMNS
 WATERMARK_DELAY_DAYS = 90
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Parquet files landing in ``folder``, oldest first, ``files_per_batch`` per micro-batch.
 
+    With ``bytes_per_batch`` a micro-batch takes files up to that size instead, however many.
     Exports may arrive with any modification time, so no file is too old to be read.
     """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .parquet(folder)
