@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from salesmart.plans import ingest
 from salesmart.schemas import EXPORT_COLUMNS
 from salesmart.streaming import export_stream as es
 
@@ -50,3 +51,18 @@ def _run(spark, scratch, limit, handler_type):
 def test_late_sales_of_a_backlog(spark, scratch, limit):
     late = _run(spark, scratch, limit, es.MonthlyRevenue).late_rows(spark).collect()
     assert sorted((r.row_id, r.watermark_date) for r in late) == [(2, dt.date(2021, 3, 3)), (5, dt.date(2021, 3, 4))]
+
+
+def test_records_of_a_backlog_are_ingested_in_one_batch(spark, scratch):
+    folder, out, checkpoint = (os.path.join(scratch, x) for x in ("in", "out", "checkpoint"))
+    # Made-up records; the last lacks its fields.
+    good = ",".join("1/2/2021" if c == "sale_date" else "1" for c in EXPORT_COLUMNS)
+    rows = [(f"f{n}.csv", 1, dt.datetime(2022, 1, 1), "short" if n == 5 else good) for n in range(6)]
+    records = spark.createDataFrame(rows, "file_name string, record_no int, arrived_at timestamp_ntz, record string")
+    records.repartition(6, "file_name").write.parquet(folder)
+    stream = es.file_stream(spark, folder, records.schema, bytes_per_batch=1 << 30)
+    es.run_available(stream, checkpoint, es.RecordIngest(out))
+    assert [x for x in os.listdir(os.path.join(checkpoint, "commits")) if x.isdigit()] == ["0"]
+    staged = ingest.staged_records(spark, out).select("row_id", "file_name").collect()
+    assert sorted(map(tuple, staged)) == [(n + 1, f"f{n}.csv") for n in range(5)]
+    assert [r.file_name for r in ingest.quarantined(spark, out).collect()] == ["f5.csv"]
