@@ -66,3 +66,9 @@ def test_records_of_a_backlog_are_ingested_in_one_batch(spark, scratch):
     staged = ingest.staged_records(spark, out).select("row_id", "file_name").collect()
     assert sorted(map(tuple, staged)) == [(n + 1, f"f{n}.csv") for n in range(5)]
     assert [r.file_name for r in ingest.quarantined(spark, out).collect()] == ["f5.csv"]
+
+
+@pytest.mark.parametrize("limit", LIMITS)
+def test_monthly_revenue_of_a_backlog(spark, scratch, limit):
+    months = _run(spark, scratch, limit, es.MonthlyRevenue).monthly(spark).collect()
+    assert sorted((r.month_num, float(r.revenue), r.orders_count) for r in months) == [(1, 10.0, 1), (6, 14.5, 4)]
