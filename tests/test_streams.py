@@ -72,3 +72,12 @@ def test_records_of_a_backlog_are_ingested_in_one_batch(spark, scratch):
 def test_monthly_revenue_of_a_backlog(spark, scratch, limit):
     months = _run(spark, scratch, limit, es.MonthlyRevenue).monthly(spark).collect()
     assert sorted((r.month_num, float(r.revenue), r.orders_count) for r in months) == [(1, 10.0, 1), (6, 14.5, 4)]
+
+
+@pytest.mark.parametrize("limit", LIMITS)
+def test_store_days_of_a_backlog(spark, scratch, limit):
+    days = _run(spark, scratch, limit, es.StoreDailyRevenue).table(spark).collect()
+    assert sorted((r.store_email, str(r.sale_date), float(r.revenue), r.orders_count) for r in days) == [
+        ("a", "2021-01-10", 10.0, 1), ("a", "2021-01-11", 7.0, 1), ("a", "2021-06-02", 1.5, 1),
+        ("b", "2021-02-01", 2.0, 1), ("b", "2021-06-01", 13.0, 3),
+    ]
