@@ -18,9 +18,9 @@ Handlers:
 * :class:`StoreDailyRevenue`: revenue per (store email, sale day), upserted into
   a table: each batch writes a new version merging its aggregates into the
   previous version.  The table is store-days sized, independent of row count.
-* :func:`dedup_resent`: keeps the first arrival of every record content, with
-  per-content state in the stream's state store (``applyInPandasWithState``), so
-  each batch touches only the contents it holds.
+* :class:`FirstArrivals`: keeps the first arrival of every record content.  The kept rows
+  carry their content's digest, so the table itself says which contents came before; a batch
+  reads the digests but moves only those that it holds too.
 * :class:`RecordIngest`: raw CSV records staged and quarantined per batch, as
   :mod:`salesmart.plans.ingest` does for a whole folder.
 """
@@ -29,13 +29,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from salesmart.functions.typing import to_date_mdy, to_decimal
@@ -201,30 +199,37 @@ class StoreDailyRevenue:
 
 def content_digest() -> F.Column:
     """SHA-256 of the 50 export values as a JSON array (NULL kept apart from ""): one key per content."""
-    return F.sha2(F.to_json(F.array(*[F.col(c) for c in EXPORT_COLUMNS])), 256)
-
-
-def _first_arrival(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames).sort_values(["loaded_at", "src_file", "row_id"])
-    state.update((True,))
-    yield rows.head(1)[["row_id", "src_file"]]
-
-
-def dedup_resent(stream: DataFrame) -> DataFrame:
-    """The first arrival (by load time, file, row id) of every distinct record content in the stream."""
-    keyed = stream.select("row_id", "src_file", "loaded_at", content_digest().alias("_digest"))
-    return keyed.groupBy("_digest").applyInPandasWithState(
-        _first_arrival,
-        outputStructType="row_id long, src_file string",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in EXPORT_COLUMNS])), 256))
+
+
+class FirstArrivals:
+    """Batch handler: the first arrival (by load time, file, row id) of every distinct record content."""
+
+    SCHEMA = "row_id long, src_file string, digest binary, short long, batch int"
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrival = F.struct("loaded_at", "src_file", "row_id")
+        first = batch.select(content_digest().alias("digest"), arrival.alias("arrival")).groupBy("digest").agg(
+            F.min("arrival").alias("arrival")
+        )
+        first = first.select("arrival.row_id", "arrival.src_file", "digest", F.xxhash64("digest").alias("short"))
+        kept = _read_batches(spark, self.root, "first_arrivals", self.SCHEMA)
+        if kept is not None:
+            first = first.persist()
+            # Only contents that both sides may hold leave their place; the whole digest then decides.
+            known = kept.where(F.col("batch") < batch_id).join(first.select("short"), "short", "left_semi")
+            new = first.join(known.select("digest"), "digest", "left_anti")
+        else:
+            new = first
+        new.write.mode("overwrite").parquet(_batch_path(self.root, "first_arrivals", batch_id))
+        first.unpersist()
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return _read_batches(spark, self.root, "first_arrivals", self.SCHEMA).select("row_id", "src_file")
 
 
 class RecordIngest:

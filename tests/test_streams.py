@@ -81,3 +81,10 @@ def test_store_days_of_a_backlog(spark, scratch, limit):
         ("a", "2021-01-10", 10.0, 1), ("a", "2021-01-11", 7.0, 1), ("a", "2021-06-02", 1.5, 1),
         ("b", "2021-02-01", 2.0, 1), ("b", "2021-06-01", 13.0, 3),
     ]
+
+
+@pytest.mark.parametrize("limit", LIMITS)
+def test_first_arrivals_of_a_backlog(spark, scratch, limit):
+    # Row 3 repeats row 1, whose file has the later name.
+    kept = _run(spark, scratch, limit, es.FirstArrivals).table(spark).collect()
+    assert sorted(r.row_id for r in kept) == [0, 1, 2, 4, 5, 6, 7]
