@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
-from salesmart.operators.lineage import release_held, shared_dir
+from salesmart.operators.lineage import materialize, release_held, shared_dir
 from salesmart.plans import analytics, arrivals, checks, history, incremental, ingest, marts, models, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact, require_measures
@@ -53,6 +53,12 @@ def warehouse_of(rows: DataFrame, only: set[str] | None = None, gated: bool = Tr
     return wh
 
 
+def _with_stored_fact(wh: Warehouse) -> Warehouse:
+    """``wh`` with its fact computed once, for reports that read it many times."""
+    wh.tables["fact_sales"] = materialize(wh["fact_sales"])
+    return wh
+
+
 # Typing and staging reports
 
 
@@ -121,7 +127,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.foreign_key_report(staged(spark, tables_dir), warehouse(spark, tables_dir))
+    return checks.foreign_key_report(staged(spark, tables_dir), _with_stored_fact(warehouse(spark, tables_dir)))
 
 
 def dropped_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast (a few tens of MB of keys).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in rows, that is ever broadcast (a few tens of MB of keys).  The driver builds
+# every broadcast table of a query in its own memory, often several at once.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def sized(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

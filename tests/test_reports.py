@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
+from salesmart.operators.lookup import sized
 from salesmart.plans import checks, marts
 from salesmart.plans.warehouse import WAREHOUSE, WAREHOUSE_ORDER, Warehouse
 from salesmart.sources.staging import read_staged
@@ -106,3 +107,18 @@ def test_cast_failures(spark, sf001):
     found = {r.column_name: (r.non_blank, r.failed) for r in checks.cast_failure_counts(bad).collect()}
     assert clean["product_price"] == (20, 0)
     assert (found["sale_date"], found["product_price"], found["sale_total_price"]) == ((1, 1), (1, 1), (0, 0))
+
+
+def test_foreign_keys_are_counted_over_a_fact_computed_once(spark, sf001):
+    report = jobs.check_foreign_keys(spark, sf001)
+    plan = report._jdf.queryExecution().analyzed().toString()
+    # The seven relationships of the fact read its stored rows.
+    assert plan.count("LogicalRDD") == 7
+    assert [r.orphan_rows for r in report.collect()] == [0] * 14
+
+
+def test_large_lookups_are_not_broadcast(spark):
+    def hinted(rows: int) -> bool:
+        return "broadcast" in sized(spark.range(1), rows)._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(1000) and not hinted(1_000_000)
