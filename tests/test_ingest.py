@@ -121,3 +121,13 @@ def test_csv_folder_ingest_errors(spark, scratch):
     _write(bad, "x.csv", [_record(), ",".join(_fields()[:10])])
     with pytest.raises(Exception):
         csv_ingest(spark, bad).collect()
+
+
+def test_records_are_numbered_in_ranges(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "RECORDS_PER_RANGE", 3)
+    names = [(f"f{n // 4}.csv", n % 4 + 1) for n in range(20)]
+    rows = [(f, k, dt.datetime(2024, 1, 1), _record(id=str(k))) for f, k in reversed(names)]
+    records = spark.createDataFrame(rows, "file_name string, record_no long, arrived_at timestamp, record string")
+    ingest.stage_batch(spark, records, scratch)
+    staged = ingest.staged_records(spark, scratch).orderBy("row_id").collect()
+    assert [(r.row_id, r.file_name, r.record_no) for r in staged] == [(n + 1, *x) for n, x in enumerate(names)]
