@@ -178,11 +178,11 @@ def conform_mart_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.mart_row_counts(marts.build_all_marts(warehouse(spark, tables_dir)))
+    return checks.mart_row_counts(marts.build_all_marts(_with_stored_fact(warehouse(spark, tables_dir))))
 
 
 def mart_section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.mart_section_counts(marts.build_all_marts(warehouse(spark, tables_dir)))
+    return checks.mart_section_counts(marts.build_all_marts(_with_stored_fact(warehouse(spark, tables_dir))))
 
 
 def build_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_parts
@@ -176,8 +176,8 @@ def seller_members(staged: DataFrame, dim_country: DataFrame) -> DataFrame:
     return first.join(dim_country, "country_name", "left")
 
 
-def product_rows(staged: DataFrame) -> DataFrame:
-    """Typed product attributes of every row with a category, with the raw text of id and price."""
+def _product_keys(staged: DataFrame, *more: str) -> DataFrame:
+    """What identifies the product of every row with a category, and columns ``more`` as they are."""
     return staged.where(~is_blank("product_category")).select(
         "row_id",
         to_int("sale_product_id").alias("source_product_id"),
@@ -189,6 +189,12 @@ def product_rows(staged: DataFrame) -> DataFrame:
         F.col("product_material").alias("material"),
         F.col("product_color").alias("color"),
         F.col("product_size").alias("size_label"),
+        *more,
+    )
+
+
+def _product_attributes() -> list[Column]:
+    return [
         to_int("product_quantity").alias("stock_quantity"),
         to_decimal("product_weight").alias("weight"),
         F.col("product_description").alias("description"),
@@ -196,6 +202,21 @@ def product_rows(staged: DataFrame) -> DataFrame:
         to_int("product_reviews").alias("reviews_count"),
         to_date_mdy("product_release_date").alias("release_date"),
         to_date_mdy("product_expiry_date").alias("expiry_date"),
+    ]
+
+
+_RAW_ATTRIBUTES = (
+    "product_quantity", "product_weight", "product_description", "product_rating", "product_reviews",
+    "product_release_date", "product_expiry_date",
+)
+
+
+def product_rows(staged: DataFrame) -> DataFrame:
+    """Typed product attributes of every row with a category, with the raw text of id and price."""
+    rows = _product_keys(staged, *_RAW_ATTRIBUTES, "sale_product_id", "product_price")
+    return rows.select(
+        *[c for c in rows.columns if c not in (*_RAW_ATTRIBUTES, "sale_product_id", "product_price")],
+        *_product_attributes(),
         F.col("sale_product_id").alias("raw_product_id"),
         F.col("product_price").alias("raw_price"),
     )
@@ -213,7 +234,7 @@ def _category_join(df: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def product_members(staged: DataFrame, dim_category: DataFrame) -> DataFrame:
-    rows = product_rows(staged).drop("raw_product_id", "raw_price")
+    rows = _product_keys(staged, *_RAW_ATTRIBUTES)
     # The (category, pet category) pair maps one-to-one to category_sk, so deduplicate first.
     first = first_per_key(
         rows,
@@ -229,7 +250,9 @@ def product_members(staged: DataFrame, dim_category: DataFrame) -> DataFrame:
             "size_label",
         ],
     )
-    return _category_join(first, dim_category)
+    # Only the rows that describe a product are typed, not every sale of it.
+    typed = first.select(*[c for c in first.columns if c not in _RAW_ATTRIBUTES], *_product_attributes())
+    return _category_join(typed, dim_category)
 
 
 def store_members(staged: DataFrame, dim_country: DataFrame, dim_city: DataFrame) -> DataFrame:

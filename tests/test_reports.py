@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.operators.lookup import sized
 from salesmart.plans import checks, marts
-from salesmart.plans.warehouse import WAREHOUSE, WAREHOUSE_ORDER, Warehouse
+from salesmart.plans.warehouse import WAREHOUSE, WAREHOUSE_ORDER, Warehouse, product_members
 from salesmart.sources.staging import read_staged
 
 
@@ -122,3 +123,11 @@ def test_large_lookups_are_not_broadcast(spark):
         return "broadcast" in sized(spark.range(1), rows)._jdf.queryExecution().analyzed().toString()
 
     assert hinted(1000) and not hinted(1_000_000)
+
+
+def test_only_rows_that_describe_a_product_are_typed_whole(spark, sf001):
+    staged = jobs.staged(spark, sf001)
+    categories = jobs.dim_product_category(spark, sf001)
+    plan = product_members(staged, categories)._jdf.queryExecution().optimizedPlan().toString()
+    assert "product_release_date" in plan[plan.index("min_by"):]
+    assert not re.search("(?<!product_)release_date", plan[plan.index("min_by"):])
