@@ -8,6 +8,8 @@ session's checkpoint folder (``spark.checkpoint.dir``) unless a root is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.typing import typed_staging as _typed_staging
@@ -15,6 +17,7 @@ from salesmart.operators.lineage import materialize, release_held, shared_dir
 from salesmart.plans import analytics, arrivals, checks, history, incremental, ingest, marts, models, pipeline, profiling
 from salesmart.plans.sales_view import sales_view as _sales_view
 from salesmart.plans.warehouse import Warehouse, build_dimensions, build_fact, require_measures
+from salesmart.schemas import WAREHOUSE
 from salesmart.sources import tables
 from salesmart.sources.staging import read_staged, read_table
 
@@ -53,9 +56,9 @@ def warehouse_of(rows: DataFrame, only: set[str] | None = None, gated: bool = Tr
     return wh
 
 
-def _with_stored_fact(wh: Warehouse) -> Warehouse:
-    """``wh`` with its fact computed once, for reports that read it many times."""
-    wh.tables["fact_sales"] = materialize(wh["fact_sales"])
+def _with_stored_fact(wh: Warehouse, columns: Sequence[str] = ("*",)) -> Warehouse:
+    """``wh`` with these columns of its fact computed once, for reports that read them many times."""
+    wh.tables["fact_sales"] = materialize(wh["fact_sales"].select(*columns))
     return wh
 
 
@@ -127,7 +130,8 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.foreign_key_report(staged(spark, tables_dir), _with_stored_fact(warehouse(spark, tables_dir)))
+    keys = [column for column, *_ in WAREHOUSE["fact_sales"].references]
+    return checks.foreign_key_report(staged(spark, tables_dir), _with_stored_fact(warehouse(spark, tables_dir), keys))
 
 
 def dropped_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,6 +118,13 @@ def test_foreign_keys_are_counted_over_a_fact_computed_once(spark, sf001):
     assert [r.orphan_rows for r in report.collect()] == [0] * 14
 
 
+def test_foreign_keys_are_counted_whatever_the_sales_totals(spark, sf001, scratch):
+    # Made up: no sale has a total.
+    rows = spark.read.parquet(f"{sf001}/staged_sales.parquet").withColumn("sale_total_price", F.lit(None).cast("string"))
+    rows.write.parquet(f"{scratch}/staged_sales.parquet")
+    assert [r.orphan_rows for r in jobs.check_foreign_keys(spark, scratch).collect()] == [0] * 14
+
+
 def test_large_lookups_are_not_broadcast(spark):
     def hinted(rows: int) -> bool:
         return "broadcast" in sized(spark.range(1), rows)._jdf.queryExecution().analyzed().toString()
