@@ -64,7 +64,13 @@ def run_available(
     stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
     sink: Callable | None = None,
 ) -> None:
-    """Process every file available now, then stop; a later call resumes after the last completed batch."""
+    """Process every file available now, then stop; a later call resumes after the last completed batch.
+
+    A handler may name the ``columns`` it uses: Spark reads the others of a micro-batch too, unless
+    the stream itself leaves them out.
+    """
+    if getattr(handler, "columns", None):
+        stream = stream.select(*handler.columns)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if handler is not None:
         writer = writer.foreachBatch(handler)
@@ -89,6 +95,10 @@ def _read_batches(spark: SparkSession, root: str, table: str, schema: str | None
         return None
 
 
+#: What revenue per month or day needs of an export row.
+SALE_COLUMNS = ("row_id", "src_file", "loaded_at", "store_email", "sale_date", "sale_total_price")
+
+
 def _typed_sales(batch: DataFrame) -> DataFrame:
     return batch.select(
         "row_id",
@@ -103,6 +113,8 @@ def _typed_sales(batch: DataFrame) -> DataFrame:
 class MonthlyRevenue:
     """Batch handler: monthly revenue of rows on time, and the late rows with the watermark they missed."""
 
+    columns = SALE_COLUMNS
+
     def __init__(self, root: str, delay_days: int = WATERMARK_DELAY_DAYS):
         self.root = root
         self.delay = dt.timedelta(days=delay_days)

@@ -53,6 +53,19 @@ def test_late_sales_of_a_backlog(spark, scratch, limit):
     assert sorted((r.row_id, r.watermark_date) for r in late) == [(2, dt.date(2021, 3, 3)), (5, dt.date(2021, 3, 4))]
 
 
+@pytest.mark.parametrize("handler_type", [es.MonthlyRevenue])
+def test_revenue_reads_only_its_columns(spark, scratch, handler_type):
+    seen = []
+
+    class Watched(handler_type):
+        def __call__(self, batch, batch_id):
+            seen.append(set(batch.columns))
+            super().__call__(batch, batch_id)
+
+    _run(spark, scratch, "one batch", Watched)
+    assert seen == [{"row_id", "src_file", "loaded_at", "store_email", "sale_date", "sale_total_price"}]
+
+
 def test_records_of_a_backlog_are_ingested_in_one_batch(spark, scratch):
     folder, out, checkpoint = (os.path.join(scratch, x) for x in ("in", "out", "checkpoint"))
     # Made-up records; the last lacks its fields.
