@@ -53,7 +53,7 @@ def test_late_sales_of_a_backlog(spark, scratch, limit):
     assert sorted((r.row_id, r.watermark_date) for r in late) == [(2, dt.date(2021, 3, 3)), (5, dt.date(2021, 3, 4))]
 
 
-@pytest.mark.parametrize("handler_type", [es.MonthlyRevenue])
+@pytest.mark.parametrize("handler_type", [es.MonthlyRevenue, es.StoreDailyRevenue])
 def test_revenue_reads_only_its_columns(spark, scratch, handler_type):
     seen = []
 
