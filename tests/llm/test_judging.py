@@ -7,8 +7,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from salesmart.llm.decontamination import allowed_edits, find_leaks
-from salesmart.llm.language_model import fit_language_model, score_documents
+from salesmart.llm.language_model import END, PARTS, contexts_of, fit_language_model, score_documents, tokens_of
 from salesmart.llm.quality import quality_rules, without_frequent_lines
 from salesmart.llm.tool_calls import canonical_json, link_tool_calls
 from salesmart.llm.toxicity import fit_toxicity, score_toxicity, with_toxicity
@@ -153,6 +156,37 @@ def test_copies_of_a_toxic_document_leave_its_toxic_words_known(spark):
     assert scored == {i: bool(toxic) for i, _, toxic in rows}
 
 
+def test_language_model_tells_words_of_equal_frequency_apart_by_context(spark):
+    # Invented texts: each of 200 equally frequent words is always followed by the same other one.
+    def text(i: int) -> str:
+        first = random.Random(i).sample(range(0, 400, 2), 200)
+        return " ".join(f"{NAMES[k]} {NAMES[k + 1]}" for k in first)
+
+    table = spark.createDataFrame([(i, text(i)) for i in range(200)], "doc_id long, text string").coalesce(1)
+    model, counts = fit_language_model(table)
+    found = score_documents(table, model, counts).collect()
+    # The first word of a pair is one of 200; the second one is nearly certain.
+    assert min(r.score for r in found) > 200 * math.log10(1 / 200) - 100
+
+
+def test_language_model_chances_of_all_words_add_up_to_one(spark):
+    # Invented words, frequent and rare ones, after the same two words.
+    texts = [" ".join(NAMES[k % (i + 1)] for k in range(40)) for i in range(60)] + [" ".join(NAMES[100:150])]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model, counts = fit_language_model(table)
+    words = sorted({w for t in texts for w in t.split()})
+    assert 0 < len(model.words) < len(words)
+    start = f"{NAMES[0]} {NAMES[1]}"
+    rows = [(k, f"{start} {w}") for k, w in enumerate(words)]
+    contexts = contexts_of(*tokens_of(pa.array([t for _, t in rows])))[:, 2::4]
+    assert (contexts == contexts[:, :1]).all()
+    at = model.lookup(np.append(tokens_of(pa.array(words))[0][::2], END))
+    token, inside, part = model.steps(np.append(at[at < len(model.words)], len(model.words) + np.arange(PARTS)))
+    chances = model.chances(model.features(np.repeat(contexts[:, :1], len(token), axis=1), inside), inside)
+    by_word = np.bincount(token, chances[np.arange(len(token)), part])
+    assert abs(np.exp(by_word).sum() - 1) < 1e-3
+
+
 def test_language_model_beats_word_counts_on_new_texts(spark, documents, texts, no_documents):
     # Two invented languages, one with few words, that never mix.
     def text(i: int) -> str:
