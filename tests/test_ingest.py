@@ -6,7 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart.operators.lineage import materialize
+from salesmart.operators.numbering import number_in_place
 from salesmart.plans import arrivals, ingest
 from salesmart.schemas import EXPORT_COLUMNS
 from salesmart.sources.csv_files import IngestError, csv_ingest
@@ -142,3 +145,13 @@ def test_new_records_are_numbered_in_ranges_after_staged_rows(spark, scratch, mo
     arrivals.stage_records(spark, records, scratch)
     staged = ingest.staged_records(spark, f"{scratch}/staging").orderBy("row_id").collect()
     assert [(r.row_id, r.file_name) for r in staged] == [(7, "old.csv"), *((8 + n, f"f{n}.csv") for n in range(10))]
+
+
+def test_stored_rows_are_numbered_where_they_lie(spark):
+    rows = materialize(spark.range(0, 40, numPartitions=8))
+    kept = number_in_place(rows, F.col("id") % 3 == 0, "n", start=5).where("id >= 0")
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in kept.orderBy("id").collect()] == [(3 * k, k + 5) for k in range(14)]
+    few = number_in_place(rows, F.col("id") > 37, "n")
+    assert sorted(map(tuple, few.collect())) == [(38, 1), (39, 2)]
+    assert number_in_place(rows, F.col("id") < 0, "n").count() == 0
