@@ -12,7 +12,7 @@ import sentencepiece
 from salesmart.llm.elias_fano import EliasFano
 from salesmart.llm.pieces import PieceModel, encode_documents
 from salesmart.llm.tables import new_folder
-from salesmart.llm.token_files import read_token_files, write_token_files
+from salesmart.llm.token_files import _joined_encoder, read_token_files, write_token_files
 from tokenizers import Tokenizer
 
 
@@ -59,6 +59,25 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, texts):
     assert sorted(map(tuple, read_token_files(spark, path).collect())) == expected
 
 
+def test_parts_are_encoded_together_but_keep_their_own_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    given = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+    # Made-up parts, with white space at either end.
+    parts = ["Head", " word", " tail\n", " \n", " é\u2009", " 漢字", " ", "  ", " it's", "\n\n", " <|endoftext|>x", *(f" w{k}" for k in range(200))]
+    ids = [np.frombuffer(x, np.uint32).tolist() for x in _joined_encoder(Counted())(parts)]
+    assert ids == [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    assert len(given) < 15
+
+
 def test_elias_fano_selects_every_number():
     rng = np.random.default_rng(3)
     for n, most in ((1, 0), (5, 3), (700, 10**7), (5000, 300)):
