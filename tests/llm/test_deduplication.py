@@ -10,6 +10,7 @@ from salesmart.llm.line_runs import drop_repeated_lines
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.repeated_passages import drop_repeated_passages
 from salesmart.llm.superminhash import signatures
+from salesmart.operators import components
 
 
 def split(text: str | None) -> list[bytes]:
@@ -107,3 +108,18 @@ def test_passages_of_twenty_words_leave_only_their_first_copy(documents, texts):
 def test_empty_tables_give_empty_results(no_documents):
     for operator in (near_duplicates, drop_repeated_lines, drop_repeated_passages):
         assert operator(no_documents).collect() == []
+
+
+def test_rounds_over_few_links_take_few_tasks(spark, monkeypatch):
+    parts = []
+
+    def materialize(df, real=components.materialize):
+        parts.append((stored := real(df)).rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(components, "materialize", materialize)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
+    links = spark.range(15, numPartitions=8).selectExpr("id AS a", "id + 1 AS b")
+    assert {tuple(r) for r in components.linked_components(links).collect()} == {(k, 0) for k in range(16)}
+    assert len(parts) > 2 and max(parts[1:]) <= 2
+    assert components.linked_components(links.where("a < 0")).count() == 0
